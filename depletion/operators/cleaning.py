@@ -63,6 +63,17 @@ def quarantined_rows(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     )
 
 
+def current_version(columns: list[str], cfg: PanelConfig = DEFAULT):
+    """Aggregate picking the row with the latest extraction time, as a struct.
+
+    The extraction time leads the struct, so ``max`` orders by it first and
+    breaks ties on the remaining columns, which keeps the choice stable.
+    """
+    keys = [cfg.sku_col, cfg.date_col]
+    rest = [c for c in columns if c not in keys and c != cfg.extracted_col]
+    return F.max(F.struct(F.col(cfg.extracted_col), *[F.col(c) for c in rest]))
+
+
 def dedupe_sku_days(valid: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """One row per (SKU, day): the version with the latest extraction time.
 
@@ -73,9 +84,7 @@ def dedupe_sku_days(valid: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     columns. The kept row is returned whole, in source order.
     """
     keys = [cfg.sku_col, cfg.date_col]
-    rest = [c for c in valid.columns if c not in keys and c != cfg.extracted_col]
-    version = F.struct(F.col(cfg.extracted_col), *[F.col(c) for c in rest])
-    agg = valid.groupBy(*keys).agg(F.max(version).alias("_v"))
+    agg = valid.groupBy(*keys).agg(current_version(valid.columns, cfg).alias("_v"))
     return agg.select(*[F.col(c) if c in keys else F.col(f"_v.{c}").alias(c) for c in valid.columns])
 
 

@@ -371,7 +371,7 @@ SKU_PROFILE_CTE = (
     LABELLED_CTE
     + """, r AS (SELECT itemsku, min(daydate) AS restock_date FROM lab
                  WHERE daydate > oos_date AND DailyBOH > 0 GROUP BY itemsku),
-prof AS (SELECT itemsku, arg_max(storeid, daydate) AS storeid, count(*) AS days,
+prof AS (SELECT itemsku, arg_max_null(storeid, daydate) AS storeid, count(*) AS days,
        count(*) FILTER (WHERE DailyBOH = 0) AS zero_days,
        count(*) FILTER (WHERE DailyBOH IS NULL) AS missing_boh_days,
        min(daydate) AS first_day, max(daydate) AS last_day, any_value(oos_date) AS oos_date,
