@@ -12,7 +12,9 @@ from depletion.functions.columns import is_zero
 from depletion.operators.cleaning import current_version
 from depletion.plans.panel import CLEAN_PANEL_CTE, VALID_ROWS_CTE, clean_panel, raw_extract, valid_rows
 
-_SKU_ORDER = Window.partitionBy("itemsku").orderBy("daydate")
+
+def _sku_order():
+    return Window.partitionBy("itemsku").orderBy("daydate")
 
 
 def zero_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,9 +27,9 @@ def zero_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     zero = is_zero("DailyBOH")
     marked = panel.select(
         "itemsku", "daydate", zero.alias("_z"),
-        F.sum(F.when(zero, 0).otherwise(1)).over(_SKU_ORDER.rowsBetween(Window.unboundedPreceding, 0)).alias("_spell"),
-        F.lead("DailyBOH").over(_SKU_ORDER).alias("_next_boh"),
-        F.lead("daydate").over(_SKU_ORDER).alias("_next_day"),
+        F.sum(F.when(zero, 0).otherwise(1)).over(_sku_order().rowsBetween(Window.unboundedPreceding, 0)).alias("_spell"),
+        F.lead("DailyBOH").over(_sku_order()).alias("_next_boh"),
+        F.lead("daydate").over(_sku_order()).alias("_next_day"),
     )
     restock = F.coalesce(F.col("_next_day").isNotNull() & (F.col("_next_boh") > 0), F.lit(False))
     return (
@@ -57,7 +59,7 @@ FROM m WHERE z GROUP BY itemsku, spell"""
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar gaps between consecutive rows of each SKU."""
     panel = clean_panel(spark, data_dir)
-    prev = F.lag("daydate").over(_SKU_ORDER)
+    prev = F.lag("daydate").over(_sku_order())
     out = panel.select("itemsku", prev.alias("gap_after"), F.col("daydate").alias("gap_before"))
     diff = F.datediff("gap_before", "gap_after")
     return out.filter(diff > 1).select(
@@ -161,7 +163,7 @@ PANEL_QUALITY_PROFILE_SQL = _quality_sql()
 def negative_balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with a negative balance, with the SKU's next balance."""
     panel = clean_panel(spark, data_dir)
-    out = panel.select("itemsku", "daydate", "storeid", "DailyBOH", F.lead("DailyBOH").over(_SKU_ORDER).alias("next_boh"))
+    out = panel.select("itemsku", "daydate", "storeid", "DailyBOH", F.lead("DailyBOH").over(_sku_order()).alias("next_boh"))
     return out.filter(F.col("DailyBOH") < 0)
 
 
