@@ -90,11 +90,11 @@ def duplicate_sku_days(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-DUPLICATE_SKU_DAYS_SQL = f"""WITH {VALID_ROWS_CTE}
-SELECT itemsku, daydate, count(*) AS copies, count(DISTINCT extracted_at) AS versions,
-       count(DISTINCT DailyBOH) + max(CASE WHEN DailyBOH IS NULL THEN 1 ELSE 0 END) AS boh_values,
-       arg_max_null(DailyBOH, extracted_at) AS kept_boh
-FROM valid GROUP BY itemsku, daydate HAVING count(*) > 1"""
+DUPLICATE_SKU_DAYS_SQL = f"""WITH {CLEAN_PANEL_CTE},
+d AS (SELECT itemsku, daydate, count(*) AS copies, count(DISTINCT extracted_at) AS versions,
+             count(DISTINCT DailyBOH) + max(CASE WHEN DailyBOH IS NULL THEN 1 ELSE 0 END) AS boh_values
+      FROM valid GROUP BY itemsku, daydate HAVING count(*) > 1)
+SELECT d.*, c.DailyBOH AS kept_boh FROM d JOIN clean c USING (itemsku, daydate)"""
 
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:

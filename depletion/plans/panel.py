@@ -52,10 +52,15 @@ VALID_ROWS_CTE = (
     f"valid AS (SELECT {_VALID_SELECT} FROM inventory_daily "
     f"WHERE itemsku IS NOT NULL AND ({_DAY}) IS NOT NULL)"
 )
+# Latest extraction first; rows tied on it are ordered by the remaining
+# columns, NULL lowest, which is the order the Spark job keeps.
+_TIE_ORDER = ", ".join(
+    f"{f.name} DESC NULLS LAST" for f in EXTRACT_SCHEMA if f.name not in ("itemsku", "daydate", "extracted_at")
+)
 CLEAN_PANEL_CTE = (
     VALID_ROWS_CTE
     + ", clean AS (SELECT * FROM valid QUALIFY row_number() OVER "
-    "(PARTITION BY itemsku, daydate ORDER BY extracted_at DESC) = 1)"
+    f"(PARTITION BY itemsku, daydate ORDER BY extracted_at DESC, {_TIE_ORDER}) = 1)"
 )
 LABELLED_CTE = (
     CLEAN_PANEL_CTE
