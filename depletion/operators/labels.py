@@ -21,6 +21,17 @@ def _keys(cfg: PanelConfig, keys: tuple[str, ...] | None) -> list[str]:
     return list(keys or cfg.keys)
 
 
+def series_window(keys: list[str], date_col: str) -> Window:
+    """Whole-series frame ordered by day.
+
+    Ordered like the rolling windows, so that Spark evaluates whole-series
+    aggregates and rolling frames after a single sort of each partition.
+    """
+    return Window.partitionBy(*keys).orderBy(F.col(date_col).asc()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+
+
 def _keys_present(keys: list[str]) -> Column:
     cond = F.lit(True)
     for k in keys:
@@ -60,7 +71,7 @@ def attach_stockout_date(panel: DataFrame, cfg: PanelConfig = DEFAULT, keys=None
     with a NULL key get NULL.
     """
     ks = _keys(cfg, keys)
-    w = Window.partitionBy(*ks)
+    w = series_window(ks, cfg.date_col)
     zero_day = F.when(is_zero(cfg.boh_col), F.col(cfg.date_col))
     oos = F.when(_keys_present(ks), F.min(zero_day).over(w))
     return panel.withColumn(cfg.oos_col, oos)
@@ -74,7 +85,7 @@ def add_days_to_oos(df: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
 def always_zero_flag(cfg: PanelConfig = DEFAULT, keys=None) -> Column:
     """Whole-series window flag: every balance of the series is exactly 0."""
     ks = _keys(cfg, keys)
-    w = Window.partitionBy(*ks)
+    w = series_window(ks, cfg.date_col)
     return F.when(_keys_present(ks), F.bool_and(is_zero(cfg.boh_col)).over(w)).otherwise(F.lit(False))
 
 

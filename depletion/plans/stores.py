@@ -99,7 +99,9 @@ def region_stockout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     prof = sku_profiles(clean_panel(spark, data_dir))
     stores = read_table(spark, data_dir, "store_master").select("storeid", "region", "store_format")
     joined = lookup_join(prof, stores, "storeid", "left")
-    prof_is = lambda *names: F.count(F.when(F.col("profile").isin(*names), 1))
+    def prof_is(*names):
+        return F.count(F.when(F.col("profile").isin(*names), 1))
+
     return (
         joined.withColumn("region_key", region_key("region"))
         .groupBy("region_key", "store_format")

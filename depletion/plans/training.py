@@ -35,7 +35,7 @@ def query_model_config() -> ModelConfig:
 
 
 def cross_validate(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, label: str = "days_to_oos",
-                   parallelism: int = 2) -> DataFrame:
+                   parallelism: int = 5) -> DataFrame:
     """Fit on k-1 folds, score the held-out fold, k times; one row per fold.
 
     SKU codes are fitted inside each fold, so a validation SKU is always
@@ -105,7 +105,10 @@ def run_training(spark: SparkSession, train_path: str, holdout_path: str, out_ro
     rows = train.agg(F.count(F.lit(1)).alias("training_rows"))
     hp = cfg.hyperparams()
     generated = F.lit(run_time) if run_time else F.current_timestamp()
-    one = lambda df: df.withColumn("_k", F.lit(1))
+    def one(df: DataFrame) -> DataFrame:
+        # Every part is a one-row aggregate; a constant key lines them up.
+        return df.withColumn("_k", F.lit(1))
+
     record = (
         one(cv_sum).join(one(overall), "_k").join(one(period), "_k").join(one(rows), "_k")
         .select(
