@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from depletion.functions.columns import is_zero
 from depletion.operators.cleaning import current_version
-from depletion.plans.panel import CLEAN_PANEL_CTE, VALID_ROWS_CTE, clean_panel, raw_extract, valid_rows
+from depletion.plans.panel import BOH, BOH_STORE, CLEAN_PANEL_CTE, VALID_ROWS_CTE, clean_panel, raw_extract, valid_rows
 
 
 def _sku_order():
@@ -23,7 +23,7 @@ def zero_stock_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     A running count of non-zero rows numbers the spells, so one window
     specification (SKU by day) serves both the spell id and the next row.
     """
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=BOH)
     zero = is_zero("DailyBOH")
     marked = panel.select(
         "itemsku", "daydate", zero.alias("_z"),
@@ -58,7 +58,7 @@ FROM m WHERE z GROUP BY itemsku, spell"""
 
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar gaps between consecutive rows of each SKU."""
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=())
     prev = F.lag("daydate").over(_sku_order())
     out = panel.select("itemsku", prev.alias("gap_after"), F.col("daydate").alias("gap_before"))
     diff = F.datediff("gap_before", "gap_after")
@@ -162,7 +162,7 @@ PANEL_QUALITY_PROFILE_SQL = _quality_sql()
 
 def negative_balance_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows with a negative balance, with the SKU's next balance."""
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=BOH_STORE)
     out = panel.select("itemsku", "daydate", "storeid", "DailyBOH", F.lead("DailyBOH").over(_sku_order()).alias("next_boh"))
     return out.filter(F.col("DailyBOH") < 0)
 
@@ -175,7 +175,7 @@ SELECT * FROM n WHERE DailyBOH < 0"""
 
 def source_flag_disagreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows whose source positive-balance flag disagrees with the balance."""
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=("DailyBOH", "PositiveBOHFlag"))
     boh = F.col("DailyBOH")
     expected = F.when(boh > 0, F.lit(1)).when(boh <= 0, F.lit(0)).cast(T.IntegerType())
     out = panel.select("itemsku", "daydate", "DailyBOH", "PositiveBOHFlag", expected.alias("expected_flag"))
@@ -199,7 +199,7 @@ def snapshot_as_of(panel: DataFrame, as_of: dt.date) -> DataFrame:
 
 def daily_panel_snapshot(spark: SparkSession, data_dir: str, as_of: dt.date = dt.date(2024, 11, 30)) -> DataFrame:
     """Latest known row of every SKU as of a day (default the month's last day)."""
-    return snapshot_as_of(clean_panel(spark, data_dir), as_of)
+    return snapshot_as_of(clean_panel(spark, data_dir, columns=BOH), as_of)
 
 
 DAILY_PANEL_SNAPSHOT_SQL = f"""WITH {CLEAN_PANEL_CTE}
@@ -210,5 +210,5 @@ FROM clean WHERE daydate <= DATE '2024-11-30' GROUP BY itemsku"""
 
 def approx_distinct_skus_per_store(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate of distinct SKUs per store (1% relative error)."""
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=("storeid",))
     return panel.groupBy("storeid").agg(F.approx_count_distinct("itemsku", 0.01).alias("approx_skus"))

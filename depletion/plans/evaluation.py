@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depletion.operators import folds, labels, metrics, scoring
-from depletion.plans.panel import clean_panel
+from depletion.plans.panel import BOH, clean_panel
 from depletion.plans.splits import TRAIN_CTE, split_tables
 
 
 def _holdout_with_standin(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, hold = split_tables(spark, data_dir)
+    _, hold = split_tables(spark, data_dir, columns=BOH)
     return hold.withColumn("pred", scoring.standin_prediction())
 
 
@@ -42,7 +42,7 @@ FROM hold"""
 
 def _overridden(spark: SparkSession, data_dir: str) -> DataFrame:
     days = scoring.add_whole_days(_holdout_with_standin(spark, data_dir))
-    az = labels.always_zero_skus(clean_panel(spark, data_dir))
+    az = labels.always_zero_skus(clean_panel(spark, data_dir, columns=BOH))
     return scoring.override_skus(days, az)
 
 
@@ -109,7 +109,7 @@ FROM p"""
 
 def cv_fold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean and population std of per-fold stand-in MAE over balanced folds."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     assigned = folds.balanced_folds(train.select("itemsku"), 5).select("itemsku", "fold")
     scored = train.join(assigned, "itemsku").withColumn("pred", scoring.standin_prediction())
     ev = metrics.evaluated_rows(scored)
@@ -161,7 +161,7 @@ def constant_baseline_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     The training label is a whole day count, so the exact median's buffer
     holds at most one entry per distinct day count.
     """
-    train, hold = split_tables(spark, data_dir)
+    train, hold = split_tables(spark, data_dir, columns=BOH)
     y = F.col("days_to_oos").cast(T.DoubleType())
     consts = train.agg(F.avg(y).alias("mean_value"), F.median(y).alias("median_value")).withColumn("_k", F.lit(1))
     lab = hold.filter(F.col("days_to_oos").isNotNull()).select(y.alias("_y"), F.lit(1).alias("_k"))
@@ -200,7 +200,7 @@ def approx_holdout_median_ae(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_sku_error_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate p50/p75/p90 of per-SKU hold-out error, per store."""
     per_sku = metrics.per_sku_mae(_holdout_with_standin(spark, data_dir))
-    stores = clean_panel(spark, data_dir).groupBy("itemsku").agg(F.max_by("storeid", "daydate").alias("storeid"))
+    stores = clean_panel(spark, data_dir, columns=("storeid",)).groupBy("itemsku").agg(F.max_by("storeid", "daydate").alias("storeid"))
     joined = per_sku.join(stores, "itemsku")
     q = F.percentile_approx("item_mae", [0.5, 0.75, 0.9], 10000)
     return joined.groupBy("storeid").agg(F.count(F.lit(1)).alias("skus"), q.alias("_q")).select(

@@ -24,16 +24,43 @@ def raw_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "inventory_daily")
 
 
-def valid_rows(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    return cleaning.load_inventory_panel(raw_extract(spark, data_dir), cfg)
+def needed_columns(columns, cfg: PanelConfig = DEFAULT) -> list[str] | None:
+    """Source columns to read so that de-duplication keeps the same values.
+
+    The current version is the maximum of (extracted_at, then the other
+    columns in source order). The maximum over a prefix of those fields is
+    the prefix of the maximum, so reading the keys, ``extracted_at`` and the
+    source columns up to the last one needed gives the same values for the
+    needed columns while the Parquet scan skips the rest.
+    """
+    if columns is None:
+        return None
+    keys = {cfg.sku_col, cfg.date_col, cfg.extracted_col}
+    order = [f.name for f in EXTRACT_SCHEMA if f.name not in keys]
+    last = max([order.index(c) for c in columns if c in order], default=-1)
+    keep = set(keys) | set(order[: last + 1])
+    return [f.name for f in EXTRACT_SCHEMA if f.name in keep]
+
+
+def valid_rows(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, columns=None) -> DataFrame:
+    raw = raw_extract(spark, data_dir)
+    cols = needed_columns(columns, cfg)
+    if cols is not None:
+        raw = raw.select(*cols)
+    return cleaning.load_inventory_panel(raw, cfg)
+
+
+def clean_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, columns=None) -> DataFrame:
+    """The clean panel; with ``columns``, only what those columns need is read."""
+    return cleaning.dedupe_sku_days(valid_rows(spark, data_dir, cfg, columns), cfg)
 
 
-def clean_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    return cleaning.dedupe_sku_days(valid_rows(spark, data_dir, cfg), cfg)
+BOH = ("DailyBOH",)
+BOH_STORE = ("DailyBOH", "storeid")
 
 
-def enriched_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    return features.enrich_panel(clean_panel(spark, data_dir, cfg), cfg)
+def enriched_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, columns=None) -> DataFrame:
+    return features.enrich_panel(clean_panel(spark, data_dir, cfg, columns), cfg)
 
 
 # DuckDB spelling of validation and de-duplication, shared by every oracle.
@@ -108,7 +135,7 @@ DEDUPE_SKU_DAYS_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT * FROM clean"
 
 def flag_holidays(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holiday flag of every clean-panel row (default holidays Nov 28-30)."""
-    out = features.flag_holidays(clean_panel(spark, data_dir))
+    out = features.flag_holidays(clean_panel(spark, data_dir, columns=()))
     return out.select("itemsku", "daydate", "is_holiday")
 
 
@@ -120,7 +147,7 @@ FROM clean"""
 
 def add_day_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
     """Day of week 1 = Monday .. 7 = Sunday, the source's value when present."""
-    out = features.add_day_of_week(clean_panel(spark, data_dir))
+    out = features.add_day_of_week(clean_panel(spark, data_dir, columns=("DayofWeek",)))
     return out.select("itemsku", "daydate", "DayofWeek", "source_agrees")
 
 
@@ -135,7 +162,7 @@ FROM clean"""
 
 def first_stockout_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """First day with a balance of exactly 0, per SKU."""
-    return labels.first_stockout_date(clean_panel(spark, data_dir))
+    return labels.first_stockout_date(clean_panel(spark, data_dir, columns=BOH))
 
 
 FIRST_STOCKOUT_DATE_SQL = f"WITH {LABELLED_CTE} SELECT itemsku, oos_date FROM fz"
@@ -143,7 +170,7 @@ FIRST_STOCKOUT_DATE_SQL = f"WITH {LABELLED_CTE} SELECT itemsku, oos_date FROM fz
 
 def attach_stockout_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's first stock-out day on every one of its rows."""
-    out = labels.attach_stockout_date(clean_panel(spark, data_dir))
+    out = labels.attach_stockout_date(clean_panel(spark, data_dir, columns=BOH))
     return out.select("itemsku", "daydate", "DailyBOH", "oos_date")
 
 
@@ -152,7 +179,7 @@ ATTACH_STOCKOUT_DATE_SQL = f"WITH {LABELLED_CTE} SELECT itemsku, daydate, DailyB
 
 def days_to_oos_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days left until the SKU's first stock-out; NULL after it or if none."""
-    out = labels.label_panel(clean_panel(spark, data_dir))
+    out = labels.label_panel(clean_panel(spark, data_dir, columns=BOH))
     return out.select("itemsku", "daydate", "oos_date", "days_to_oos")
 
 
@@ -161,7 +188,7 @@ DAYS_TO_OOS_LABEL_SQL = f"WITH {LABELLED_CTE} SELECT itemsku, daydate, oos_date,
 
 def store_level_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labels with (store, SKU) as the series key."""
-    out = labels.label_panel(clean_panel(spark, data_dir), keys=("storeid", "itemsku"))
+    out = labels.label_panel(clean_panel(spark, data_dir, columns=BOH_STORE), keys=("storeid", "itemsku"))
     return out.select("storeid", "itemsku", "daydate", "oos_date", "days_to_oos")
 
 
@@ -177,7 +204,7 @@ FROM s"""
 
 def always_zero_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs whose balance was exactly zero on every recorded day."""
-    return labels.always_zero_skus(clean_panel(spark, data_dir))
+    return labels.always_zero_skus(clean_panel(spark, data_dir, columns=BOH))
 
 
 ALWAYS_ZERO_SKUS_SQL = f"WITH {LABELLED_CTE} SELECT itemsku FROM az"
@@ -185,7 +212,7 @@ ALWAYS_ZERO_SKUS_SQL = f"WITH {LABELLED_CTE} SELECT itemsku FROM az"
 
 def count_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact number of distinct SKUs in the clean panel."""
-    return clean_panel(spark, data_dir).agg(F.count_distinct("itemsku").alias("skus"))
+    return clean_panel(spark, data_dir, columns=()).agg(F.count_distinct("itemsku").alias("skus"))
 
 
 COUNT_SKUS_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT count(DISTINCT itemsku) AS skus FROM clean"
@@ -193,7 +220,7 @@ COUNT_SKUS_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT count(DISTINCT itemsku) AS skus
 
 def zero_stock_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows whose balance is exactly 0."""
-    return splits.zero_stock_rows(clean_panel(spark, data_dir)).select("itemsku", "daydate", "storeid")
+    return splits.zero_stock_rows(clean_panel(spark, data_dir, columns=BOH_STORE)).select("itemsku", "daydate", "storeid")
 
 
 ZERO_STOCK_ROWS_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT itemsku, daydate, storeid FROM clean WHERE DailyBOH = 0"
@@ -201,7 +228,7 @@ ZERO_STOCK_ROWS_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT itemsku, daydate, storeid
 
 def labelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean rows that carry a days-to-stock-out label."""
-    out = splits.labelled_rows(labels.label_panel(clean_panel(spark, data_dir)))
+    out = splits.labelled_rows(labels.label_panel(clean_panel(spark, data_dir, columns=BOH)))
     return out.select("itemsku", "daydate", "days_to_oos")
 
 
@@ -225,7 +252,7 @@ _MEAN_SQL = """avg(DailyBOH) OVER (PARTITION BY itemsku ORDER BY daydate ROWS BE
 
 def rolling_boh_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing mean of the balance over each SKU's last 3 and 7 rows."""
-    out = features.rolling_features(clean_panel(spark, data_dir))
+    out = features.rolling_features(clean_panel(spark, data_dir, columns=BOH))
     return out.select("itemsku", "daydate", "boh_mean_3", "boh_mean_7")
 
 
@@ -235,7 +262,7 @@ SELECT itemsku, daydate, {_MEAN_SQL.format(p=2)} AS boh_mean_3, {_MEAN_SQL.forma
 
 def rolling_boh_std(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trailing sample std of the balance over each SKU's last 3 and 7 rows."""
-    out = features.rolling_features(clean_panel(spark, data_dir))
+    out = features.rolling_features(clean_panel(spark, data_dir, columns=BOH))
     return out.select("itemsku", "daydate", "boh_std_3", "boh_std_7")
 
 
@@ -250,7 +277,7 @@ def stockout_labels_with_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     Labels and rolling features share one partitioning by SKU, so the plan
     shuffles the clean panel once for all of them.
     """
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=BOH)
     out = features.rolling_features(labels.label_panel(panel))
     return out.select(
         "itemsku", "daydate", "DailyBOH", "oos_date", "days_to_oos",
@@ -267,7 +294,7 @@ STOCKOUT_LABELS_WITH_TREND_SQL = f"WITH {LABELLED_CTE} SELECT {_TREND_SELECT} FR
 
 def feature_panel(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """The enriched panel before splitting, with split membership flags."""
-    enriched = features.enrich_panel(clean_panel(spark, data_dir, cfg), cfg)
+    enriched = features.enrich_panel(clean_panel(spark, data_dir, cfg, columns=BOH), cfg)
     return enriched.select(
         "itemsku", "daydate", "DailyBOH", "is_holiday", "oos_date", "days_to_oos",
         "boh_mean_3", "boh_std_3", "boh_mean_7", "boh_std_7",
@@ -293,7 +320,7 @@ FROM lab"""
 
 def never_stockout_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs that never reach a zero balance, with row count and lowest balance."""
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=BOH)
     return (
         panel.groupBy("itemsku")
         .agg(
@@ -322,7 +349,7 @@ def _restock_facts(panel: DataFrame) -> DataFrame:
 
 def restocked_after_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs restocked after their first stock-out, and whether they ran out again."""
-    facts = _restock_facts(clean_panel(spark, data_dir))
+    facts = _restock_facts(clean_panel(spark, data_dir, columns=BOH))
     return (
         facts.filter(F.col("_restock").isNotNull())
         .groupBy("itemsku")
@@ -369,7 +396,7 @@ def sku_profiles(panel: DataFrame) -> DataFrame:
 
 def sku_stockout_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-SKU month profile: days, zero days, first stock-out and class."""
-    return sku_profiles(clean_panel(spark, data_dir))
+    return sku_profiles(clean_panel(spark, data_dir, columns=BOH_STORE))
 
 
 SKU_PROFILE_CTE = (

@@ -8,15 +8,19 @@ from pyspark.sql import types as T
 
 from depletion.config import DEFAULT, PanelConfig
 from depletion.model.features import feature_columns as feature_list
-from depletion.operators import features, folds, labels, splits
+from depletion.operators import folds, labels, splits
 from depletion.operators.features import as_date
 from depletion.operators.ranking import global_row_index
-from depletion.plans.panel import LABELLED_CTE, clean_panel, enriched_panel, raw_extract
+from depletion.plans.panel import BOH, LABELLED_CTE, clean_panel, enriched_panel, raw_extract
 
 
-def split_tables(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, exclude_always_zero=None):
-    """(training, holdout) tables as the preprocessing job writes them."""
-    enriched = enriched_panel(spark, data_dir, cfg)
+def split_tables(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT, exclude_always_zero=None,
+                 columns=None):
+    """(training, holdout) tables as the preprocessing job writes them.
+
+    With ``columns`` only the source columns those need are read.
+    """
+    enriched = enriched_panel(spark, data_dir, cfg, columns)
     train, hold = splits.time_split(enriched, cfg, exclude_always_zero)
     cols = [c for c in enriched.columns if c != "_always_zero"]
     return train.select(*cols), hold.select(*cols)
@@ -32,7 +36,7 @@ TRAIN_CTE = (
 
 def time_split_training(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled rows on or before the cut-off, without always-zero SKUs."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     return train.select("itemsku", "daydate", "days_to_oos")
 
 
@@ -41,7 +45,7 @@ TIME_SPLIT_TRAINING_SQL = f"WITH {TRAIN_CTE} SELECT itemsku, daydate, days_to_oo
 
 def time_split_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean row after the cut-off, labelled or not."""
-    _, hold = split_tables(spark, data_dir)
+    _, hold = split_tables(spark, data_dir, columns=BOH)
     return hold.select("itemsku", "daydate", "DailyBOH", "days_to_oos")
 
 
@@ -54,7 +58,7 @@ def training_rows_as_written(spark: SparkSession, data_dir: str, cfg: PanelConfi
     The historical code compared text keys with numeric keys, so its
     exclusion matched nothing; this keeps those rows and marks them.
     """
-    enriched = enriched_panel(spark, data_dir, cfg)
+    enriched = enriched_panel(spark, data_dir, cfg, BOH)
     out = enriched.filter(splits.training_mask(cfg, exclude_always_zero=False))
     return out.select("itemsku", "daydate", "days_to_oos", F.col("_always_zero").alias("always_zero"))
 
@@ -66,7 +70,7 @@ FROM lab WHERE daydate <= DATE '2024-11-25' AND days_to_oos IS NOT NULL"""
 
 def observed_oos_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training SKUs plus SKUs with a zero balance in the hold-out."""
-    train, hold = split_tables(spark, data_dir)
+    train, hold = split_tables(spark, data_dir, columns=BOH)
     return splits.observed_oos_skus(train, hold)
 
 
@@ -78,7 +82,7 @@ SELECT itemsku, bool_or(t) AS in_training, bool_or(h) AS zero_in_holdout FROM u
 
 def stockout_after_cutoff_rows(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Training rows whose label looks past the cut-off."""
-    train, _ = split_tables(spark, data_dir, cfg)
+    train, _ = split_tables(spark, data_dir, cfg, columns=BOH)
     return train.filter(F.col("oos_date") > F.lit(as_date(cfg.cutoff))).select(
         "itemsku", "daydate", "oos_date", "days_to_oos"
     )
@@ -90,7 +94,7 @@ SELECT itemsku, daydate, oos_date, days_to_oos FROM train WHERE oos_date > DATE
 
 def leak_free_labels(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Labels and always-zero status from the training window only."""
-    early = clean_panel(spark, data_dir, cfg).filter(F.col("daydate") <= F.lit(as_date(cfg.cutoff)))
+    early = clean_panel(spark, data_dir, cfg, columns=BOH).filter(F.col("daydate") <= F.lit(as_date(cfg.cutoff)))
     lab = labels.label_panel(early, cfg).withColumn("_az", labels.always_zero_flag(cfg))
     return lab.filter(F.col("days_to_oos").isNotNull() & ~F.col("_az")).select(
         "itemsku", "daydate", "oos_date", "days_to_oos"
@@ -121,7 +125,7 @@ def training_period_of(train: DataFrame) -> DataFrame:
 
 def training_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Date range the training rows actually cover."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     return training_period_of(train)
 
 
@@ -133,7 +137,7 @@ FROM train"""
 
 def distinct_skus(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct SKUs of the training table."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     return splits.distinct_skus(train)
 
 
@@ -142,7 +146,7 @@ DISTINCT_SKUS_SQL = f"WITH {TRAIN_CTE} SELECT DISTINCT itemsku FROM train"
 
 def group_folds_balanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five SKU-grouped folds with balanced row counts, deterministic."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     return folds.balanced_folds(train.select("itemsku"), 5)
 
 
@@ -154,13 +158,13 @@ SELECT itemsku, rows, CAST(CASE WHEN m < 5 THEN m ELSE 9 - m END AS INTEGER) AS
 
 def group_kfold_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Largest-first greedy SKU folds with their processing order."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     return folds.greedy_folds(train.select("itemsku"), 5)
 
 
 def hash_group_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKU folds from a hash of the key, for catalogues too large to rank."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     return folds.hash_folds(train.select("itemsku"), 5)
 
 
@@ -173,7 +177,7 @@ def category_index(train: DataFrame, key: str = "itemsku") -> DataFrame:
 
 def sku_category_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dictionary code of each training SKU, in text order of the key."""
-    train, _ = split_tables(spark, data_dir)
+    train, _ = split_tables(spark, data_dir, columns=BOH)
     return category_index(train)
 
 
@@ -212,7 +216,3 @@ SELECT 'raw' AS stage, count(*) AS rows, 27 AS columns FROM inventory_daily
 UNION ALL SELECT 'clean', count(*), 27 FROM clean
 UNION ALL SELECT 'training', count(*), 34 FROM train
 UNION ALL SELECT 'holdout', count(*), 34 FROM hold"""
-
-
-def enriched_features(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> DataFrame:
-    return features.enrich_panel(clean_panel(spark, data_dir, cfg), cfg)

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from depletion.functions.columns import is_zero, normalise_text, region_key, strip_blanks
 from depletion.operators.joins import lookup_join
-from depletion.plans.panel import CLEAN_PANEL_CTE, SKU_PROFILE_CTE, clean_panel, sku_profiles
+from depletion.plans.panel import BOH, BOH_STORE, CLEAN_PANEL_CTE, SKU_PROFILE_CTE, clean_panel, sku_profiles
 from depletion.sources.extract import read_table
 
 
@@ -47,7 +47,7 @@ CURRENT_SKU_MASTER_SQL = f"WITH {CURRENT_MASTER_CTE} SELECT * FROM cm"
 
 def orphan_sku_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Panel SKUs with no record in the SKU reference table."""
-    panel = clean_panel(spark, data_dir)
+    panel = clean_panel(spark, data_dir, columns=("storeid",))
     per_sku = panel.groupBy("itemsku").agg(
         F.count(F.lit(1)).alias("rows"), F.max_by("storeid", "daydate").alias("storeid")
     )
@@ -76,7 +76,7 @@ def store_day_counts(panel: DataFrame) -> DataFrame:
 
 def store_daily_oos_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each store's SKUs at zero balance per day, with its format."""
-    counts = store_day_counts(clean_panel(spark, data_dir))
+    counts = store_day_counts(clean_panel(spark, data_dir, columns=BOH_STORE))
     stores = read_table(spark, data_dir, "store_master").select("storeid", "store_format")
     out = lookup_join(counts, stores, "storeid", "left")
     return out.select(
@@ -96,7 +96,7 @@ FROM c LEFT JOIN store_master s USING (storeid)"""
 
 def region_stockout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Month summary of SKU stock-out classes by store region and format."""
-    prof = sku_profiles(clean_panel(spark, data_dir))
+    prof = sku_profiles(clean_panel(spark, data_dir, columns=BOH_STORE))
     stores = read_table(spark, data_dir, "store_master").select("storeid", "region", "store_format")
     joined = lookup_join(prof, stores, "storeid", "left")
     def prof_is(*names):
@@ -128,7 +128,7 @@ FROM prof p LEFT JOIN store_master s USING (storeid) GROUP BY 1, 2"""
 
 def category_stockout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stock-out counts and mean days to first stock-out per product category."""
-    prof = sku_profiles(clean_panel(spark, data_dir))
+    prof = sku_profiles(clean_panel(spark, data_dir, columns=BOH_STORE))
     cats = current_master(read_table(spark, data_dir, "sku_master")).select("itemsku", "category")
     joined = prof.join(cats, "itemsku", "left").withColumn("category", F.coalesce("category", F.lit("Unknown")))
     days_to_first = F.datediff("oos_date", "first_day")
@@ -152,7 +152,7 @@ def holiday_oos_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-balance rate on calendar holidays versus other days."""
     from depletion.operators.features import flag_holidays_from_calendar
 
-    panel = clean_panel(spark, data_dir).filter(F.col("DailyBOH").isNotNull())
+    panel = clean_panel(spark, data_dir, columns=BOH).filter(F.col("DailyBOH").isNotNull())
     cal = read_table(spark, data_dir, "holiday_calendar")
     flagged = flag_holidays_from_calendar(panel, cal)
     return flagged.groupBy("is_holiday").agg(
@@ -171,7 +171,7 @@ FROM clean WHERE DailyBOH IS NOT NULL GROUP BY 1"""
 
 def master_store_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
     """(SKU, panel store) pairs whose current master record names another store."""
-    pairs = clean_panel(spark, data_dir).groupBy("itemsku", "storeid").agg(F.count(F.lit(1)).alias("rows"))
+    pairs = clean_panel(spark, data_dir, columns=("storeid",)).groupBy("itemsku", "storeid").agg(F.count(F.lit(1)).alias("rows"))
     cm = current_master(read_table(spark, data_dir, "sku_master")).select(
         "itemsku", F.col("storeid").alias("master_storeid")
     )
@@ -189,7 +189,7 @@ FROM p JOIN cm USING (itemsku) WHERE p.storeid IS DISTINCT FROM cm.storeid"""
 
 def top_stores_by_oos_days(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The n stores with the most SKU-days at zero balance."""
-    counts = store_day_counts(clean_panel(spark, data_dir))
+    counts = store_day_counts(clean_panel(spark, data_dir, columns=BOH_STORE))
     per_store = counts.groupBy("storeid").agg(
         F.sum("zero_skus").alias("zero_sku_days"), F.sum("skus").alias("sku_days")
     )
