@@ -21,6 +21,7 @@ from depletion.config import ModelConfig
 from depletion.model.features import assemble, encoded_name, feature_columns
 from depletion.operators.joins import lookup_join
 from depletion.operators.ranking import global_row_index
+from depletion.session import checkpoint_root
 
 
 def fit_sku_codes(train: DataFrame, key: str = "itemsku") -> DataFrame:
@@ -107,6 +108,8 @@ def fit_model(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str = "
     The assembled training rows are persisted for the iterative fit and
     released afterwards.
     """
+    # Tree learning checkpoints its intermediate state every 10 trees.
+    checkpoint_root(train.sparkSession)
     numeric, categorical = feature_columns(train.schema, cfg)
     rows = train.filter(F.col(label).isNotNull())
     codes = fit_sku_codes(rows, categorical[0]) if categorical else None

@@ -21,7 +21,9 @@ def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index"
     """Add a 0-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (include a unique column last) for the
-    result to be deterministic.
+    result to be deterministic. The partition sizes and the numbered rows
+    come from the same range exchange, which Spark plans once and reuses for
+    both branches.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))

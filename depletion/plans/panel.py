@@ -338,7 +338,7 @@ SELECT itemsku, count(*) AS rows, min(DailyBOH) AS min_boh FROM clean GROUP BY i
 HAVING NOT bool_or(coalesce(DailyBOH = 0, false))"""
 
 
-def _restock_facts(panel: DataFrame) -> DataFrame:
+def restock_facts(panel: DataFrame) -> DataFrame:
     """Per-row facts about the first restock after the first stock-out."""
     w = Window.partitionBy("itemsku")
     out = labels.attach_stockout_date(panel)
@@ -349,7 +349,7 @@ def _restock_facts(panel: DataFrame) -> DataFrame:
 
 def restocked_after_stockout(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs restocked after their first stock-out, and whether they ran out again."""
-    facts = _restock_facts(clean_panel(spark, data_dir, columns=BOH))
+    facts = restock_facts(clean_panel(spark, data_dir, columns=BOH))
     return (
         facts.filter(F.col("_restock").isNotNull())
         .groupBy("itemsku")
@@ -372,7 +372,7 @@ FROM lab l JOIN r USING (itemsku) GROUP BY l.itemsku"""
 
 def sku_profiles(panel: DataFrame) -> DataFrame:
     """One row per SKU summarising its month and its stock-out class."""
-    facts = _restock_facts(panel)
+    facts = restock_facts(panel)
     latest = F.max_by(F.col("storeid"), F.col("daydate"))
     prof = facts.groupBy("itemsku").agg(
         latest.alias("storeid"),

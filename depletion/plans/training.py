@@ -59,6 +59,7 @@ def cross_validate(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, labe
             F.avg(metrics.abs_error(label, "pred")).alias("mae"),
             F.avg(metrics.abs_error(label, "_base")).alias("baseline_mae"),
         ).first()
+        model.codes.unpersist()
         return (f, r["rows"], r["skus"], r["mae"], r["baseline_mae"])
 
     try:
