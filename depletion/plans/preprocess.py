@@ -25,6 +25,7 @@ from depletion.config import DEFAULT, PanelConfig
 from depletion.operators import cleaning, features, splits
 from depletion.session import checkpoint_root, work_dir
 from depletion.sources.extract import read_table
+from depletion.sources.splits_io import write_splits
 
 
 @dataclass(frozen=True)
@@ -101,16 +102,13 @@ def run_preprocess(spark: SparkSession, raw: DataFrame, out_root: str, cfg: Pane
     write_registry(registry_rows(always_zero, run_date, cfg.sku_col), out.registry)
     train, hold = splits.time_split(enriched, cfg)
     order = [F.col(cfg.sku_col).asc_nulls_last(), F.col(cfg.date_col).asc_nulls_last()]
-    train.select(*cols).orderBy(*order).write.mode("overwrite").parquet(out.training)
-    hold.select(*cols).orderBy(*order).write.mode("overwrite").parquet(out.holdout)
-    counts = raw.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count(F.when(cfg_invalid(cfg), 1)).alias("quarantined_rows"),
-    ).first()
+    write_splits(train.select(*cols), hold.select(*cols), out.root, order)
+    # Counts come from the written outputs and the checkpoint, not a new pass
+    # over the raw rows with validation.
     pan = enriched.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(cfg.sku_col).alias("skus")).first()
     summary = {
-        "input_rows": counts["input_rows"],
-        "quarantined_rows": counts["quarantined_rows"],
+        "input_rows": raw.count(),
+        "quarantined_rows": spark.read.parquet(out.quarantine).count(),
         "panel_rows": pan["n"],
         "skus": pan["skus"],
         "always_zero_skus": read_registry(spark, out.registry).count(),
@@ -123,12 +121,6 @@ def run_preprocess(spark: SparkSession, raw: DataFrame, out_root: str, cfg: Pane
     return spark.read.parquet(out.summary)
 
 
-def cfg_invalid(cfg: PanelConfig):
-    from depletion.functions.columns import parse_business_day
-
-    return F.col(cfg.sku_col).isNull() | parse_business_day(cfg.date_col).isNull()
-
-
 # Outputs of completed preprocessing runs in this process, by input folder.
 _DONE: dict[tuple[str, str], str] = {}
 
