@@ -87,14 +87,20 @@ def evaluate_holdout(scored: DataFrame, label: str = "days_to_oos", pred: str =
 
 
 def run_training(spark: SparkSession, train_path: str, holdout_path: str, out_root: str,
-                 cfg: ModelConfig = ModelConfig(), run_time: dt.datetime | None = None) -> DataFrame:
-    """Run the whole training job and return its run record (one row)."""
+                 cfg: ModelConfig = ModelConfig(), run_time: dt.datetime | None = None,
+                 model: StockoutModel | None = None) -> DataFrame:
+    """Run the whole training job and return its run record (one row).
+
+    ``model``, when given, is a model already fitted on the same training
+    table with the same settings; it replaces the final fit.
+    """
     train = spark.read.parquet(train_path)
     hold = spark.read.parquet(holdout_path)
     assigned = fold_rules.balanced_folds(train.select("itemsku"), cfg.folds)
     cv = cross_validate(train, assigned, cfg)
     cv.write.mode("overwrite").parquet(f"{out_root}/cv_folds")
-    model = fit_model(train, cfg)
+    if model is None:
+        model = fit_model(train, cfg)
     model.save(f"{out_root}/model")
     scored = model.transform(hold)
     evaluation = evaluate_holdout(scored)
@@ -152,7 +158,9 @@ def train_stockout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the training job over the folder's preprocessing outputs."""
     out = prepared(spark, data_dir)
     root = work_dir(spark, "training", data_dir)
-    return run_training(spark, out.training, out.holdout, root, query_model_config())
+    cfg = query_model_config()
+    model, _ = fitted(spark, data_dir, cfg)
+    return run_training(spark, out.training, out.holdout, root, cfg, model=model)
 
 
 def fit_stockout_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -123,3 +123,21 @@ def test_training_job_run_record(spark, prepared, scratch_dir):
     assert rec["training_period"] == "2024-11-01 to 2024-11-25"
     assert rec["hyperparams"]["n_estimators"] == "5"
     assert spark.read.json(f"{scratch_dir}/runs").count() == 1
+
+
+def test_forecast_rewrites_only_its_day(spark, data_root, model, scratch_dir):
+    import datetime as dt
+
+    from depletion.plans.scoring import forecast_batch
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "inventory_daily")
+    override = spark.createDataFrame([], "itemsku bigint")
+    out = os.path.join(scratch_dir, "forecast")
+    d1, d2 = dt.date(2024, 11, 29), dt.date(2024, 11, 30)
+    first = forecast_batch(spark, raw, model, override, out, [d1]).count()
+    forecast_batch(spark, raw, model, override, out, [d2])
+    again = forecast_batch(spark, raw, model, override, out, [d1]).collect()
+    folders = sorted(p for p in os.listdir(out) if p.startswith("daydate="))
+    assert folders == ["daydate=2024-11-29", "daydate=2024-11-30"]
+    assert len(again) == first
+    assert all(r.oos_risk_date == r.daydate + dt.timedelta(days=r.pred_days_to_oos) for r in again)
