@@ -32,11 +32,13 @@ def model(prepared):
     return fit_model(train, CFG)
 
 
-def test_preprocess_summary_is_consistent(prepared, spark):
+def test_preprocess_summary_is_consistent(prepared, spark, data_root):
     root, s, train, hold = prepared
-    assert s["input_rows"] == s["quarantined_rows"] + spark.read.parquet(f"{root}/quarantine").count() * 0 + (
-        s["input_rows"] - s["quarantined_rows"]
-    )
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "inventory_daily")
+    assert s["input_rows"] == raw.count()
+    assert s["quarantined_rows"] == spark.read.parquet(f"{root}/quarantine").count()
+    assert 0 < s["panel_rows"] <= s["input_rows"] - s["quarantined_rows"]
+    assert s["training_rows"] + s["holdout_rows"] <= s["panel_rows"]
     assert s["training_rows"] == train.count() and s["holdout_rows"] == hold.count()
     assert len(train.columns) == 34 and train.columns[-7:] == [
         "is_holiday", "oos_date", "days_to_oos", "boh_mean_3", "boh_std_3", "boh_mean_7", "boh_std_7",
