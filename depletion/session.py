@@ -12,14 +12,13 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
 
 def build_session(master: str = "local[*]", app: str = "depletion", conf: dict | None = None) -> SparkSession:
-    """A session with the settings the jobs assume (UTC, AQE, dynamic overwrite)."""
+    """A session with the settings the jobs assume: UTC and adaptive execution."""
     b = SparkSession.builder.master(master).appName(app)
     for k, v in {**DEFAULT_CONF, **(conf or {})}.items():
         b = b.config(k, v)
