@@ -49,3 +49,16 @@ def test_empty_registry_has_no_rows(spark, scratch_dir):
     path = os.path.join(scratch_dir, "empty-registry")
     write_registry(registry_rows(empty), path)
     assert read_registry(spark, path).filter(F.col("itemsku").isNotNull()).count() == 0
+
+
+def test_csv_and_parquet_extracts_give_the_same_preprocessing(spark, data_root, scratch_dir):
+    from depletion.plans.preprocess import run_preprocess
+    from depletion.sources.extract import read_table
+
+    raw = read_table(spark, os.path.join(data_root, "sf0.01"), "inventory_daily")
+    csv_path = os.path.join(scratch_dir, "extract_csv")
+    # Missing values are written as the text token NA, as spreadsheet exports do.
+    raw.write.option("header", True).option("nullValue", "NA").csv(csv_path)
+    from_csv = run_preprocess(spark, read_extract(spark, csv_path, fmt="csv"), os.path.join(scratch_dir, "a")).first()
+    from_parquet = run_preprocess(spark, raw, os.path.join(scratch_dir, "b")).first()
+    assert from_csv.asDict() == from_parquet.asDict()
