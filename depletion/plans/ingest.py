@@ -63,3 +63,12 @@ def ingest_inventory_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     root = work_dir(spark, "ingest", data_dir)
     ledger = run_ingest(spark, read_table(spark, data_dir, "inventory_daily"), root)
     return ledger.current()
+
+
+def _ingest_sql() -> str:
+    from depletion.plans.panel import CLEAN_PANEL_CTE
+
+    return f"WITH {CLEAN_PANEL_CTE} SELECT * FROM clean"
+
+
+INGEST_INVENTORY_EXTRACT_SQL = _ingest_sql()

@@ -147,3 +147,30 @@ def preprocess_stockout_splits(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_oos_registry(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published registry of always-zero SKUs, read back from where it was written."""
     return read_registry(spark, prepared(spark, data_dir).registry)
+
+
+def _summary_sql() -> str:
+    from depletion.plans.panel import _DAY
+    from depletion.plans.splits import TRAIN_CTE
+
+    return f"""WITH {TRAIN_CTE}
+SELECT (SELECT count(*) FROM inventory_daily) AS input_rows,
+       (SELECT count(*) FROM inventory_daily WHERE itemsku IS NULL OR ({_DAY}) IS NULL) AS quarantined_rows,
+       (SELECT count(*) FROM clean) AS panel_rows,
+       (SELECT count(DISTINCT itemsku) FROM clean) AS skus,
+       (SELECT count(*) FROM az) AS always_zero_skus,
+       (SELECT count(*) FROM train) AS training_rows,
+       (SELECT count(*) FROM hold) AS holdout_rows"""
+
+
+PREPROCESS_STOCKOUT_SPLITS_SQL = _summary_sql()
+
+
+def _registry_sql() -> str:
+    from depletion.plans.panel import LABELLED_CTE
+
+    return f"""WITH {LABELLED_CTE}
+SELECT current_date AS generated_on, count(*) OVER () AS sku_count, CAST(itemsku AS VARCHAR) AS itemsku FROM az"""
+
+
+PUBLISH_OOS_REGISTRY_SQL = _registry_sql()
