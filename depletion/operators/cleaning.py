@@ -17,14 +17,15 @@ from depletion.functions.columns import nan_to_null, parse_business_day
 _REASON = "_reject_reason"
 
 
-def _with_reason(raw: DataFrame, cfg: PanelConfig) -> DataFrame:
+def with_reject_reason(raw: DataFrame, cfg: PanelConfig = DEFAULT, name: str = _REASON) -> DataFrame:
+    """Add the validation verdict: NULL for a valid row, else its reason."""
     day = parse_business_day(cfg.date_col)
     reason = (
         F.when(F.col(cfg.sku_col).isNull(), F.lit("missing_sku"))
         .when(day.isNull(), F.lit("bad_date"))
         .otherwise(F.lit(None).cast(T.StringType()))
     )
-    return raw.withColumn(_REASON, reason)
+    return raw.withColumn(name, reason)
 
 
 def load_inventory_panel(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -52,7 +53,7 @@ def quarantined_rows(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     Valid and quarantined rows together are exactly the input.
     """
     return (
-        _with_reason(raw, cfg)
+        with_reject_reason(raw, cfg)
         .filter(F.col(_REASON).isNotNull())
         .select(
             F.col(cfg.sku_col),

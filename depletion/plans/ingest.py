@@ -60,7 +60,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, root: str, cfg: PanelConfig
 
 def ingest_inventory_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the extract batch by batch into the maintained panel and return it."""
-    root = work_dir(spark, "ingest", data_dir)
+    root = work_dir(spark, "panel-ledger", data_dir)
     ledger = run_ingest(spark, read_table(spark, data_dir, "inventory_daily"), root)
     return ledger.current()
 
