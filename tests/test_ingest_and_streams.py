@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from depletion.plans.ingest import batch_rows, extract_days, run_ingest
-from depletion.plans.panel import DEDUPE_SKU_DAYS_SQL, FIRST_STOCKOUT_DATE_SQL
+from depletion.plans.panel import DEDUPE_SKU_DAYS_SQL, FIRST_STOCKOUT_DATE_SQL, QUARANTINED_ROWS_SQL
 from depletion.sources.extract import read_table
 from depletion.streaming import jobs
 from depletion.streaming.sources import land_extract
@@ -28,8 +28,8 @@ def test_ingest_stop_restart_and_remerge(spark, data_root, scratch_dir):
     assert not compare(ledger.current(), DEDUPE_SKU_DAYS_SQL, data)
     ledger.compact()
     assert not compare(ledger.current(), DEDUPE_SKU_DAYS_SQL, data)
-    invalid = raw.count() - raw.filter(F.col("itemsku").isNotNull()).count()
-    assert ledger.quarantine().count() >= invalid
+    # Re-merging did not duplicate rejected rows either.
+    assert not compare(ledger.quarantine(), QUARANTINED_ROWS_SQL, data)
 
 
 def test_stream_restart_from_checkpoint(spark, data_root, scratch_dir):
