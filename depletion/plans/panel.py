@@ -211,8 +211,12 @@ ALWAYS_ZERO_SKUS_SQL = f"WITH {LABELLED_CTE} SELECT itemsku FROM az"
 
 
 def count_skus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact number of distinct SKUs in the clean panel."""
-    return clean_panel(spark, data_dir, columns=()).agg(F.count_distinct("itemsku").alias("skus"))
+    """Exact number of distinct SKUs in the clean panel.
+
+    De-duplication keeps every SKU-day, so the valid rows have the same SKUs;
+    counting them directly saves the de-duplication exchange.
+    """
+    return valid_rows(spark, data_dir, columns=()).agg(F.count_distinct("itemsku").alias("skus"))
 
 
 COUNT_SKUS_SQL = f"WITH {CLEAN_PANEL_CTE} SELECT count(DISTINCT itemsku) AS skus FROM clean"
