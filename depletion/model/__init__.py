@@ -1,0 +1,2 @@
+"""The days-to-stock-out model: feature selection, SKU coding and MLlib
+gradient-boosted trees, with persistence and split-gain importance."""

@@ -1,0 +1 @@
+"""Structured Streaming jobs over extract files arriving in a landing folder."""
