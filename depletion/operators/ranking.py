@@ -46,16 +46,18 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
                     extra: dict[str, Column] | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation, as one row.
 
-    For ``n`` non-NULL values sorted ascending, quantile ``p`` sits at position
+    For ``n`` values (NULL and NaN skipped) sorted ascending, quantile ``p`` sits at position
     ``p * (n - 1)`` and interpolates between its two neighbours. The values
     are ranked with ``global_row_index``, so no task has to hold them all.
     The row also carries ``n`` and any ``extra`` aggregates over the input.
     Empty input gives NULL quantiles.
     """
     extra = extra or {}
-    vals = df.select(F.col(value).cast(T.DoubleType()).alias("_v")).where(F.col("_v").isNotNull())
+    # NaN counts as missing, like NULL.
+    v = F.nanvl(F.col(value).cast(T.DoubleType()), F.lit(None).cast(T.DoubleType()))
+    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
     ranked = global_row_index(vals, [F.col("_v").asc()], "_i")
-    stats = df.agg(F.count(F.col(value)).alias("n"), *[e.alias(k) for k, e in extra.items()])
+    stats = df.agg(F.count(v).alias("n"), *[e.alias(k) for k, e in extra.items()])
     # One row per quantile: the two neighbour positions of each.
     picks = None
     for alias, p in probs.items():

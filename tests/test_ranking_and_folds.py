@@ -32,7 +32,7 @@ def test_global_row_index_is_a_dense_total_order(spark):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(st.floats(min_value=-1e6, max_value=1e6, allow_nan=False), min_size=0, max_size=60))
 def test_exact_quantiles_match_numpy(spark, values):
-    df = spark.createDataFrame([(v,) for v in values] + [(None,)], "x double")
+    df = spark.createDataFrame([(v,) for v in values] + [(None,), (float("nan"),)], "x double")
     row = exact_quantiles(df, "x", {"p50": 0.5, "p90": 0.9}).first()
     assert row["n"] == len(values)
     if not values:
