@@ -62,3 +62,19 @@ def test_balanced_and_hash_fold_laws(spark):
     h1 = {r.itemsku: r.fold for r in folds.hash_folds(train, 5).collect()}
     h2 = {r.itemsku: r.fold for r in folds.hash_folds(train.repartition(3), 5).collect()}
     assert h1 == h2 and set(h1.values()) <= set(range(5))
+
+
+def test_fold_rules_and_metrics_accept_empty_input(spark):
+    from depletion.operators import metrics
+
+    empty = spark.createDataFrame([], "itemsku bigint")
+    assert folds.greedy_folds(empty, 5).count() == 0
+    assert folds.balanced_folds(empty, 5).count() == 0
+    assert folds.hash_folds(empty, 5).count() == 0
+    scored = spark.createDataFrame([], "itemsku bigint, days_to_oos int, pred double")
+    mae = metrics.mean_abs_error(scored).first()
+    med = metrics.median_abs_error(scored).first()
+    dist = metrics.error_distribution(metrics.per_sku_mae(scored)).first()
+    assert (mae["rows"], mae["mae"]) == (0, None)
+    assert (med["rows"], med["medae"]) == (0, None)
+    assert dist["count"] == 0 and dist["p50"] is None and dist["std"] is None
