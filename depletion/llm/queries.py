@@ -15,6 +15,7 @@ from depletion.llm import chat
 from depletion.llm.decontamination import find_benchmark_text
 from depletion.llm.language import fit_languages, with_language
 from depletion.llm.mixing import with_copies, word_count
+from depletion.llm.repeats import without_repeats
 from depletion.llm.simhash import near_duplicates
 from depletion.llm.storage import stored
 from depletion.llm.token_counts import with_token_counts
@@ -93,3 +94,9 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of near duplicates it belongs to."""
     return near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What remains of every document once passages of 400 bytes that stand elsewhere too are removed."""
+    cleaned = without_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
