@@ -46,7 +46,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], total_share: fl
 
 def with_copies(docs: DataFrame, size_col: str = "size", source_col: str = "source", id_col: str = "doc_id",
                 weights: tuple[float, ...] = (5, 2, 1), total_share: float = 1.5, cap: float = 2.0,
-                seed: int = 42) -> DataFrame:
+                seed: int = 42, draws: int = 16) -> DataFrame:
     """Add source_size, target and copies (how often the mix takes the row) to every row.
 
     The running sum goes through each source by size class, so large and small
@@ -72,18 +72,30 @@ def with_copies(docs: DataFrame, size_col: str = "size", source_col: str = "sour
     before = counts.withColumn("_before", F.coalesce(F.sum("count").over(earlier), F.lit(0))).drop("count")
     groups = stored(_join(before, classes, ["source", "_class"]), "mixing").drop("_groups")
 
+    def placed(rows: DataFrame) -> DataFrame:
+        """Rows of (_source, _class, _id, _size) with their place in the source's running sum."""
+        rows = _join(rows, classes.select("source", "_class", "_groups"), ["source", "_class"], "_source")
+        rows = _join(rows.withColumn("_group", group).drop("_groups"), groups, ["source", "_class", "_group"], "_source")
+        inside = Window.partitionBy("_source", "_class", "_group").orderBy("_size", "_id")
+        return rows.withColumn("_place", F.col("_before") + F.row_number().over(inside))
+
+    def copies(offset: Column) -> Column:
+        rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+        return (F.floor(rate * F.col("_place") + offset) - F.floor(rate * (F.col("_place") - 1) + offset)).cast("long")
+
+    # A few large documents can carry a small source off its target, so of several random
+    # offsets each source uses the one that comes nearest.
+    offsets = [F.pmod(F.xxhash64("_source", F.lit(seed + k)), F.lit(1 << 20)) / (1 << 20) for k in range(draws)]
+    taken = placed(slim.withColumnRenamed("source", "_source")).groupBy("_source", "target").agg(
+        *[F.sum(copies(u) * F.col("_size")).alias(f"_{k}") for k, u in enumerate(offsets)])
+    nearest = F.array_min(F.array(*[F.struct(F.abs(F.col(f"_{k}") - F.col("target")), u.alias("u"))
+                                    for k, u in enumerate(offsets)]))
+    chosen = taken.select(F.col("_source").alias("source"), nearest["u"].alias("_offset"))
+    groups = stored(_join(groups, chosen, ["source"]), "mixing")
+
     keyed = docs.withColumns({"_source": F.col(source_col), "_id": F.col(id_col), "_size": F.col(size_col).cast("long")})
-    rates = classes.select("source", "_class", "_groups")
-    placed = _join(keyed, rates, ["source", "_class"], "_source").withColumn("_group", group).drop("_groups")
-    placed = _join(placed, groups, ["source", "_class", "_group"], "_source")
-    # The source's hash spreads its groups; equal rows are interchangeable.
-    inside = Window.partitionBy("_source", "_class", "_group").orderBy("_size", "_id")
-    place = F.col("_before") + F.row_number().over(inside)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64("_source", F.lit(seed)), F.lit(1 << 20)) / (1 << 20)
-    copies = F.floor(rate * place + offset) - F.floor(rate * (place - 1) + offset)
-    return placed.withColumn("copies", copies.cast("long")).drop(
-        "_source", "_id", "_size", "_class", "_group", "_before")
+    return placed(keyed).withColumn("copies", copies(F.col("_offset"))).drop(
+        "_source", "_id", "_size", "_class", "_group", "_before", "_place", "_offset")
 
 
 def mix(docs: DataFrame, **options) -> DataFrame:
