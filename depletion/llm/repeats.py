@@ -25,35 +25,44 @@ from depletion.llm.textbytes import prefix_hash, ragged, range_hash, text_buffer
 
 ANCHOR = 48
 BLOCK = 16
+_BYTES = 1 << 19  # of text at a time
+_PLACE = np.uint64((1 << 31) - 1)
 _SEGMENTS = "array<struct<anchor:long,start:int,size:int,offset:int>>"
 _PIECES = "_key binary, start int, anchor long, offset int, piece binary"
 _SPANS = "_key binary, start int, stop int"
 
 
 def anchored_segments(texts: pa.Array, length: int) -> pa.Array:
-    """Cut each text into overlapping segments, each the union of all passages with one anchor."""
+    """Cut each text into overlapping segments, each the union of neighbouring passages with one anchor.
+
+    ``offset`` is the anchor's place in the segment, or -1 where equal anchors follow each other.
+    """
     data, offsets = text_buffer(texts)
     out, owners, reach = [np.zeros((4, 0), np.int64)], [np.zeros(0, np.int64)], length - ANCHOR + 1
-    for block, bounds, owner in word_blocks(data, offsets, whole=True):
+    for block, bounds, owner in word_blocks(data, offsets, _BYTES, whole=True):
         windows = len(block) - length + 1
         if windows < 1:
             continue
         first = np.arange(len(block) - ANCHOR + 1)
-        value = np.full(-(-len(first) // reach) * reach, ~np.uint64(0))
-        value[:len(first)] = range_hash(prefix_hash(block), first, first + ANCHOR)
-        # The least value of any run of ``reach`` places, from running minima of two neighbouring rows.
-        rows = value.reshape(-1, reach)
-        ahead = np.minimum.accumulate(rows, axis=1).ravel()[reach - 1:reach - 1 + windows]
-        behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()[:windows]
-        least = np.minimum(ahead, behind)
-        text = np.repeat(np.arange(len(owner)), np.diff(bounds))[:windows]
-        place = np.flatnonzero(np.arange(windows) + length <= bounds[text + 1])
-        new = np.ones(len(place), bool)
-        new[1:] = (least[place][1:] != least[place][:-1]) | (np.diff(place) != 1)
-        start = place[new]
-        stop = np.append(place[np.flatnonzero(new)[1:] - 1], place[-1:]) + length
-        anchor = _only_place(value, least[start], start, stop - ANCHOR + 1)
-        out.append(np.stack([least[start].view(np.int64), start - bounds[text[start]], stop - start, anchor]))
+        value = range_hash(prefix_hash(block), first, first + ANCHOR)
+        # With its place in the low bits, the least value also tells the leftmost anchor.
+        marked = np.full(-(-len(first) // reach) * reach, ~np.uint64(0))
+        marked[:len(first)] = (value & ~_PLACE) | first.view(np.uint64)
+        # The least of any run of ``reach`` places, from running minima of two neighbouring rows.
+        rows = marked.reshape(-1, reach)
+        least = np.minimum(np.minimum.accumulate(rows, axis=1).ravel()[reach - 1:reach - 1 + windows],
+                           np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()[:windows])
+        anchor = (least & _PLACE).view(np.int64)
+        text = np.searchsorted(bounds, first[:windows], "right") - 1
+        inside = first[:windows] + length <= bounds[text + 1]
+        new = inside.copy()
+        new[1:] &= (value[anchor[1:]] != value[anchor[:-1]]) | ~inside[:-1]
+        last = inside.copy()
+        last[:-1] &= new[1:] | ~inside[1:]
+        start, stop = np.flatnonzero(new), np.flatnonzero(last)
+        only = anchor[start] == anchor[stop]
+        out.append(np.stack([value[anchor[start]].view(np.int64), start - bounds[text[start]], stop - start + length,
+                             np.where(only, anchor[start] - start, -1)]))
         owners.append(owner[text[start]])
     table, owner = np.concatenate(out, axis=1), np.concatenate(owners)
     ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(texts))))
@@ -61,17 +70,6 @@ def anchored_segments(texts: pa.Array, length: int) -> pa.Array:
         [pa.array(table[0]), *[pa.array(x, pa.int32()) for x in table[1:]]], ["anchor", "start", "size", "offset"]))
 
 
-def _only_place(value: np.ndarray, least: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
-    """Where in its segment each anchor stands; -1 if it stands there several times."""
-    out = np.empty(len(start), np.int64)
-    for k in range(0, len(start), 1024):
-        a, b, wanted = start[k:k + 1024], stop[k:k + 1024], least[k:k + 1024]
-        place = np.arange((b - a).max())
-        same = (value[np.minimum(a[:, None] + place, len(value) - 1)] == wanted[:, None]) & (place < (b - a)[:, None])
-        out[k:k + 1024] = np.where(same.sum(axis=1) == 1, same.argmax(axis=1), -1)
-    return out
-
-
 def shard_transform(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
     """Suffixes of one shard in order of their first ``depth`` symbols, and the symbol before each."""
     rank, k = np.unique(text, return_inverse=True)[1], 1
