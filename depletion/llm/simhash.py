@@ -71,7 +71,7 @@ class GrayIndex:
                 np.bitwise_and.reduceat(pattern, node) ^ np.bitwise_or.reduceat(pattern, node))
             size = np.diff(np.append(node, len(group)))
             # A child keeps only the bits that its parent does not hold.
-            self.levels[-1] = (pattern, shared & ~np.repeat(same, size), None)
+            self.levels[-1] = (pattern, shared & ~np.repeat(same, size), self.levels[-1][2])
             pattern, shared, group = pattern[node] & same, same, group[node]
             self.levels.append((pattern, shared, (node, size)))
         self.root = group

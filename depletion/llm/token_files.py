@@ -11,6 +11,7 @@ from __future__ import annotations
 import zlib
 from array import array
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from depletion.llm.pretokens import split_block
+from depletion.llm.storage import arrow_rows
 from depletion.llm.textbytes import prefix_hash, ragged, range_hash, text_buffer, word_blocks
 
 _LOCAL_BITS = 33  # of monotonically_increasing_id: the row's place within its partition
@@ -50,9 +52,9 @@ class WordEncoder:
     def _learn(self, texts: list[str]) -> range:
         """Append the ids of some texts to the store; their numbers in it."""
         first = len(self.ends) - 1
-        for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
-            self.ids.extend(e.ids)
-            self.ends.append(len(self.ids))
+        ids = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        self.ends.extend(accumulate(map(len, ids), initial=self.ends.pop()))
+        self.ids.extend(chain.from_iterable(ids))
         return range(first, len(self.ends) - 1)
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
@@ -66,10 +68,12 @@ class WordEncoder:
             keys, where, back = np.unique(range_hash(prefix_hash(low), starts, ends),
                                           return_index=True, return_inverse=True)
             keys = keys.tolist()
-            new = [i for i, k in enumerate(keys) if k not in self.known]
-            words = [low[starts[i]:ends[i]].tobytes().decode() for i in where[new]]
-            self.known.update(zip([keys[i] for i in new], self._learn(words)))
-            number = np.array([self.known[k] for k in keys], np.int64)[back]
+            number = np.fromiter((self.known.get(k, -1) for k in keys), np.int64, len(keys))
+            new = np.flatnonzero(number < 0)
+            text = low.tobytes()
+            number[new] = self._learn([text[a:b].decode() for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())])
+            self.known.update(zip([keys[i] for i in new.tolist()], number[new].tolist()))
+            number = number[back]
             if len(hard):
                 whole = self._learn([block[bounds[k]:bounds[k + 1]].tobytes().decode() for k in hard])
                 order = np.argsort(np.append(starts, bounds[hard]), kind="stable")
@@ -123,8 +127,10 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, id_col: s
     ordered = docs.select(F.col(id_col), F.col(text_col).alias("_text")).repartitionByRange(id_col).sortWithinPartitions(
         id_col, F.xxhash64("_text"))
     rows = ordered.select(id_col, F.monotonically_increasing_id().alias("position"), encode("_text").alias("tokens"))
-    rows.select(id_col, "position", F.size("tokens").cast("long").alias("n_tokens"), "tokens").write.options(
-        **_OPTIONS, **{"parquet.block.size": row_group_bytes, "parquet.page.row.count.limit": page_rows}).parquet(path)
+    out = rows.select(id_col, "position", F.size("tokens").cast("long").alias("n_tokens"), "tokens")
+    with arrow_rows(docs.sparkSession, 1000):
+        out.write.options(**_OPTIONS, **{"parquet.block.size": row_group_bytes,
+                                         "parquet.page.row.count.limit": page_rows}).parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
