@@ -100,3 +100,38 @@ def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     total = int(lengths.sum())
     first = np.cumsum(lengths) - lengths
     return np.arange(total) + np.repeat(starts - first, lengths)
+
+
+class NumberTable:
+    """Numbers by 64-bit fingerprint, in flat arrays that take 12 bytes a slot.
+
+    A fingerprint takes the first free slot from its own on. At most half the slots may be filled.
+    """
+
+    def __init__(self, slots: int):
+        self.keys, self.numbers = np.zeros(slots, np.uint64), np.full(slots, -1, np.int32)
+        self.size = 0
+
+    def _slots(self, keys: np.ndarray) -> np.ndarray:
+        return (keys % np.uint64(len(self.keys))).astype(np.int64)
+
+    def find(self, keys: np.ndarray) -> np.ndarray:
+        """The number of each key, or -1."""
+        slot, out, rest = self._slots(keys), np.full(len(keys), -1, np.int64), np.arange(len(keys))
+        while len(rest):
+            number = self.numbers[slot]
+            here = self.keys[slot] == keys[rest]
+            out[rest[here]] = number[here]
+            on = ~here & (number >= 0)
+            rest, slot = rest[on], (slot[on] + 1) % len(self.keys)
+        return out
+
+    def add(self, keys: np.ndarray, numbers: np.ndarray) -> None:
+        """Store keys that are not there yet, each given once."""
+        slot, rest = self._slots(keys), np.arange(len(keys))
+        self.size += len(keys)
+        while len(rest):
+            free = self.numbers[slot] < 0
+            self.keys[slot[free]], self.numbers[slot[free]] = keys[rest[free]], numbers[rest[free]]
+            on = (self.keys[slot] != keys[rest]) | ~free
+            rest, slot = rest[on], (slot[on] + 1) % len(self.keys)

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from depletion.llm.pretokens import split_block
 from depletion.llm.storage import arrow_rows
-from depletion.llm.textbytes import prefix_hash, ragged, range_hash, text_buffer, word_blocks
+from depletion.llm.textbytes import NumberTable, prefix_hash, ragged, range_hash, text_buffer, word_blocks
 
 _LOCAL_BITS = 33  # of monotonically_increasing_id: the row's place within its partition
 _OPTIONS = {
@@ -46,7 +46,7 @@ class WordEncoder:
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[int, int] = {}
+        self.known = NumberTable(2 * self.cache_words + 1)
         self.ids, self.ends = array("i"), array("q", [0])
 
     def _learn(self, texts: list[str]) -> range:
@@ -62,17 +62,17 @@ class WordEncoder:
         data, offsets = text_buffer(texts)
         parts, owners = [], []
         for block, bounds, owner in word_blocks(data, offsets):
-            if len(self.known) > self.cache_words:
+            if 10 * self.known.size > 9 * self.cache_words:
                 self.forget()
             low, starts, ends, hard = split_block(block, bounds)
             keys, where, back = np.unique(range_hash(prefix_hash(low), starts, ends),
                                           return_index=True, return_inverse=True)
-            keys = keys.tolist()
-            number = np.fromiter((self.known.get(k, -1) for k in keys), np.int64, len(keys))
+            number = self.known.find(keys)
             new = np.flatnonzero(number < 0)
             text = low.tobytes()
             number[new] = self._learn([text[a:b].decode() for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())])
-            self.known.update(zip([keys[i] for i in new.tolist()], number[new].tolist()))
+            if self.known.size + len(new) <= self.cache_words:
+                self.known.add(keys[new], number[new])
             number = number[back]
             if len(hard):
                 whole = self._learn([block[bounds[k]:bounds[k + 1]].tobytes().decode() for k in hard])
