@@ -18,11 +18,6 @@ from depletion.config import DEFAULT, PanelConfig
 from depletion.functions.columns import iso_weekday
 from depletion.operators.labels import always_zero_flag, label_panel
 
-# Largest calendar that is inlined into the plan as literals; a larger one is
-# joined instead.
-MAX_INLINE_DATES = 10_000
-
-
 def flag_holidays(df: DataFrame, holidays=None, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Add ``is_holiday``: 1 on a listed date, else 0 (never NULL)."""
     days = list(holidays if holidays is not None else cfg.holidays)
@@ -36,14 +31,9 @@ def flag_holidays_from_calendar(df: DataFrame, calendar: DataFrame, cfg: PanelCo
                                 date_col: str = "holiday_date") -> DataFrame:
     """Holiday flag from a calendar table.
 
-    A calendar has at most one row per date. Up to ``MAX_INLINE_DATES`` dates
-    are inlined as literals (the check reads only that many); a longer one is
-    joined on the date with a left semi-style lookup.
+    Dates are joined once each, however often the calendar lists them.
     """
     dates = calendar.select(F.col(date_col)).where(F.col(date_col).isNotNull()).distinct()
-    sample = [r[0] for r in dates.limit(MAX_INLINE_DATES + 1).collect()]
-    if len(sample) <= MAX_INLINE_DATES:
-        return flag_holidays(df, sample, cfg)
     marks = dates.select(F.col(date_col).alias("_hday"), F.lit(1).alias("_hit"))
     joined = df.join(marks, F.col(cfg.date_col) == F.col("_hday"), "left")
     return joined.withColumn(cfg.holiday_col, F.coalesce(F.col("_hit"), F.lit(0))).drop("_hday", "_hit")

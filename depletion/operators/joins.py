@@ -1,20 +1,10 @@
-"""Join helpers with an explicit size check before broadcasting."""
+"""Joins with reference tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-# Largest dimension table broadcast to every task.
-MAX_BROADCAST_ROWS = 1_000_000
 
-
-def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "left",
-                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Join a dimension table, broadcasting it only when it is proven small.
-
-    The check counts at most ``max_rows + 1`` rows of the dimension; a larger
-    one is joined with a normal shuffle join chosen by the optimizer.
-    """
-    small = dim.limit(max_rows + 1).count() <= max_rows
-    return facts.join(F.broadcast(dim) if small else dim, on, how)
+def lookup_join(facts: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
+    """Join a reference table; Spark broadcasts it where its measured size allows."""
+    return facts.join(dim, on, how)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from depletion.session import checkpoint_root
+
 _LOCAL_BITS = 33
 
 
@@ -21,9 +23,9 @@ def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index"
     """Add a 0-based position of each row in the total order ``order``.
 
     ``order`` must be a total order (include a unique column last) for the
-    result to be deterministic. The partition sizes and the numbered rows
-    come from the same range exchange, which Spark plans once and reuses for
-    both branches.
+    result to be deterministic. The rows are written once with their partition
+    and place in it, so that the partition sizes and the numbered rows always
+    come from the same ranges.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -32,6 +34,8 @@ def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index"
     ids = ids.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
         "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     )
+    checkpoint_root(spark)
+    ids = ids.checkpoint()
     sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
     # At most one row per partition: a bounded table, safe to broadcast.
     w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

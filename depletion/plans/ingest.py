@@ -1,7 +1,7 @@
 """Nightly ingest: merge each extract batch into the maintained panel table.
 
-Batches are the extract days (calendar date of ``extracted_at``), merged in
-order. Batches already committed are skipped, so a stopped job resumes
+A batch is what one delivery holds of an extract day (calendar date of
+``extracted_at``); batches are merged in order. Batches already committed are skipped, so a stopped job resumes
 after its last committed batch, and merging a batch again changes nothing.
 """
 
@@ -17,19 +17,21 @@ from depletion.session import work_dir
 from depletion.sources.extract import read_table
 from depletion.sources.ledger import PanelLedger
 
-# Batch id of rows without an extraction time, merged first.
-UNDATED_BATCH = 0
+# Day number of rows without an extraction time, merged first.
+UNDATED = 0
+_CONTENT = 10**10
 
 
-def batch_id(day: dt.date | None) -> int:
-    return UNDATED_BATCH if day is None else int(day.strftime("%Y%m%d"))
+def deliveries(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> dict[int, dt.date | None]:
+    """The extract day of each delivery by batch id, in order; one small row per day.
 
-
-def extract_days(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> list[dt.date | None]:
-    """Distinct extract days in order; one small row per day."""
-    rows = raw.select(F.to_date(cfg.extracted_col).alias("d")).distinct().collect()
-    days = sorted((r[0] for r in rows if r[0] is not None))
-    return ([None] if any(r[0] is None for r in rows) else []) + days
+    The id holds the day and a checksum of its rows, so a second file for a day is a
+    batch of its own, while the same rows in any order are the same batch.
+    """
+    content = F.sum(F.xxhash64(*raw.columns).cast("decimal(20,0)"))
+    rows = raw.groupBy(F.to_date(cfg.extracted_col).alias("d")).agg(content.alias("c")).collect()
+    ids = {(int(d.strftime("%Y%m%d")) if d else UNDATED) * _CONTENT + int(c) % _CONTENT: d for d, c in rows}
+    return dict(sorted(ids.items()))
 
 
 def batch_rows(raw: DataFrame, day: dt.date | None, cfg: PanelConfig = DEFAULT) -> DataFrame:
@@ -47,8 +49,7 @@ def run_ingest(spark: SparkSession, raw: DataFrame, root: str, cfg: PanelConfig
     ledger = PanelLedger(spark, root, cfg)
     done = set(ledger.committed())
     merged = 0
-    for day in extract_days(raw, cfg):
-        bid = batch_id(day)
+    for bid, day in deliveries(raw, cfg).items():
         if bid in done:
             continue
         if stop_after is not None and merged >= stop_after:

@@ -152,21 +152,21 @@ def holiday_oos_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zero-balance rate on calendar holidays versus other days."""
     from depletion.operators.features import flag_holidays_from_calendar
 
-    panel = clean_panel(spark, data_dir, columns=BOH).filter(F.col("DailyBOH").isNotNull())
+    panel = clean_panel(spark, data_dir, columns=BOH)
     cal = read_table(spark, data_dir, "holiday_calendar")
     flagged = flag_holidays_from_calendar(panel, cal)
     return flagged.groupBy("is_holiday").agg(
-        F.count(F.lit(1)).alias("rows"),
+        F.count("DailyBOH").alias("rows"),
         F.count(F.when(is_zero("DailyBOH"), 1)).alias("zero_rows"),
-    ).withColumn("oos_rate", F.col("zero_rows") / F.col("rows"))
+    ).withColumn("oos_rate", F.try_divide("zero_rows", "rows"))
 
 
 HOLIDAY_OOS_RATE_SQL = f"""WITH {CLEAN_PANEL_CTE}
 SELECT CAST(CASE WHEN daydate IN (SELECT holiday_date FROM holiday_calendar) THEN 1 ELSE 0 END AS INTEGER)
          AS is_holiday,
-       count(*) AS rows, count(*) FILTER (WHERE DailyBOH = 0) AS zero_rows,
-       count(*) FILTER (WHERE DailyBOH = 0) / count(*) AS oos_rate
-FROM clean WHERE DailyBOH IS NOT NULL GROUP BY 1"""
+       count(DailyBOH) AS rows, count(*) FILTER (WHERE DailyBOH = 0) AS zero_rows,
+       count(*) FILTER (WHERE DailyBOH = 0) / nullif(count(DailyBOH), 0) AS oos_rate
+FROM clean GROUP BY 1"""
 
 
 def master_store_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,8 @@ import os
 
 from pyspark.sql import functions as F
 
-from depletion.plans.ingest import batch_rows, extract_days, run_ingest
+from depletion.operators import cleaning
+from depletion.plans.ingest import batch_rows, deliveries, run_ingest
 from depletion.plans.panel import DEDUPE_SKU_DAYS_SQL, FIRST_STOCKOUT_DATE_SQL, QUARANTINED_ROWS_SQL
 from depletion.sources.extract import read_table
 from depletion.streaming import jobs
@@ -20,11 +21,11 @@ def test_ingest_stop_restart_and_remerge(spark, data_root, scratch_dir):
     first = run_ingest(spark, raw, root, stop_after=7)
     assert len(first.committed()) == 7
     ledger = run_ingest(spark, raw, root)
-    days = extract_days(raw)
-    assert len(ledger.committed()) == len(days)
+    days = deliveries(raw)
+    assert ledger.committed() == list(days)
     # Merging an already merged batch again changes nothing.
-    day = days[len(days) // 2]
-    ledger.merge(int(day.strftime("%Y%m%d")), batch_rows(raw, day))
+    batch, day = list(days.items())[len(days) // 2]
+    ledger.merge(batch, batch_rows(raw, day))
     assert not compare(ledger.current(), DEDUPE_SKU_DAYS_SQL, data)
     ledger.compact()
     assert not compare(ledger.current(), DEDUPE_SKU_DAYS_SQL, data)
@@ -32,6 +33,25 @@ def test_ingest_stop_restart_and_remerge(spark, data_root, scratch_dir):
     assert not compare(ledger.quarantine(), QUARANTINED_ROWS_SQL, data)
 
 
+def test_second_file_of_a_day_and_older_day_after_compaction(spark, data_root, scratch_dir):
+    data = os.path.join(data_root, "sf0.001")
+    raw = read_table(spark, data, "inventory_daily")
+    root = os.path.join(scratch_dir, "ledger")
+    days = [d for d in deliveries(raw).values() if d is not None]
+    late, early = batch_rows(raw, days[9]), batch_rows(raw, days[4])
+    run_ingest(spark, late.filter(F.col("itemsku") % 2 == 0), root)
+    run_ingest(spark, late, root).compact()
+    ledger = run_ingest(spark, early, root)
+    both = load_and_dedupe(late.unionByName(early))
+    assert ledger.current().exceptAll(both).isEmpty() and both.exceptAll(ledger.current()).isEmpty()
+    batches = len(ledger.committed())
+    assert len(run_ingest(spark, early, root).committed()) == batches
+
+
+def load_and_dedupe(raw):
+    return cleaning.dedupe_sku_days(cleaning.load_inventory_panel(raw)).select(*raw.columns)
+
+
 def test_stream_restart_from_checkpoint(spark, data_root, scratch_dir):
     data = os.path.join(data_root, "sf0.01")
     raw = read_table(spark, data, "inventory_daily")

@@ -78,3 +78,18 @@ def test_fold_rules_and_metrics_accept_empty_input(spark):
     assert (mae["rows"], mae["mae"]) == (0, None)
     assert (med["rows"], med["medae"]) == (0, None)
     assert dist["count"] == 0 and dist["p50"] is None and dist["std"] is None
+
+
+def test_row_index_does_not_depend_on_exchange_reuse(spark):
+    from pyspark.sql import functions as F
+
+    from depletion.operators.ranking import global_row_index
+
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(1_000_000).select(F.xxhash64("id").alias("v"), F.col("id").alias("kept"))
+        out = global_row_index(rows, [F.col("v")], "i").select("v", "i")
+        assert out.agg(F.min("i"), F.max("i"), F.count_distinct("i")).first() == (0, 999_999, 1_000_000)
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
