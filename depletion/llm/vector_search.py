@@ -51,7 +51,12 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
     return _best(query_ids, ids[left], score, alive[:, left] & (score >= least - slack), k)
 
 
-def _best(query_ids, ids, score, alive, k):
+def _best(query_ids: np.ndarray, ids: np.ndarray, score: np.ndarray, alive: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    if len(ids) > k:
+        # Only scores down to the k-th, with all its ties, need an order.
+        scored = np.where(alive, score, np.iinfo(np.int64).min)
+        alive = alive & (score >= np.partition(scored, len(ids) - k, axis=1)[:, len(ids) - k, None])
     row, column = np.nonzero(alive)
     order = np.lexsort((ids[column], -score[row, column], row))
     row, column = row[order], column[order]
