@@ -23,8 +23,8 @@ from pyspark.sql import types as T
 
 from depletion.config import DEFAULT, PanelConfig
 from depletion.operators import cleaning, features, splits
-from depletion.session import checkpoint_root, work_dir
-from depletion.sources.extract import read_table
+from depletion.session import checkpoint_root, input_version, work_dir
+from depletion.sources.extract import read_table, table_path
 from depletion.sources.splits_io import write_splits
 
 
@@ -121,26 +121,29 @@ def run_preprocess(spark: SparkSession, raw: DataFrame, out_root: str, cfg: Pane
     return spark.read.parquet(out.summary)
 
 
-# Outputs of completed preprocessing runs in this process, by input folder.
-_DONE: dict[tuple[str, str], str] = {}
+# Output folders of the preprocessing runs completed in this process.
+_DONE: set[str] = set()
+
+
+def output_root(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> str:
+    """Output folder for these settings and this state of the extract."""
+    return work_dir(spark, "preprocess", repr(cfg), input_version(spark, table_path(data_dir, "inventory_daily")))
 
 
 def prepared(spark: SparkSession, data_dir: str, cfg: PanelConfig = DEFAULT) -> PreprocessOutputs:
-    """Preprocessing outputs for a data folder, running the job once per process."""
-    key = (data_dir, repr(cfg))
-    root = _DONE.get(key)
-    if root is None:
-        root = work_dir(spark, "preprocess", data_dir, repr(cfg))
+    """Preprocessing outputs for a data folder, running the job once per process and state of the extract."""
+    root = output_root(spark, data_dir, cfg)
+    if root not in _DONE:
         run_preprocess(spark, read_table(spark, data_dir, "inventory_daily"), root, cfg)
-        _DONE[key] = root
+        _DONE.add(root)
     return PreprocessOutputs(root)
 
 
 def preprocess_stockout_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the preprocessing job over a data folder; one summary row."""
-    root = work_dir(spark, "preprocess", data_dir, repr(DEFAULT))
+    root = output_root(spark, data_dir)
     summary = run_preprocess(spark, read_table(spark, data_dir, "inventory_daily"), root, DEFAULT)
-    _DONE[(data_dir, repr(DEFAULT))] = root
+    _DONE.add(root)
     return summary
 
 

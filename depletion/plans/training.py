@@ -132,35 +132,25 @@ def run_training(spark: SparkSession, train_path: str, holdout_path: str, out_ro
     return record
 
 
-# Fitted models of this process, by data folder and tree count.
-_MODELS: dict[tuple[str, int], str] = {}
+# Folders of the models fitted in this process.
+_MODELS: set[str] = set()
 
 
 def fitted(spark: SparkSession, data_dir: str, cfg: ModelConfig | None = None) -> tuple[StockoutModel, str]:
-    """A model fitted on the folder's training table, fitted once per process."""
+    """A model of the folder's training table, fitted once per process, settings and state of the extract."""
     cfg = cfg or query_model_config()
-    key = (data_dir, cfg.trees)
-    path = _MODELS.get(key)
-    if path is not None:
-        try:
-            return StockoutModel.load(spark, path), path
-        except Exception:
-            _MODELS.pop(key, None)
     out = prepared(spark, data_dir)
-    path = work_dir(spark, "model", data_dir, str(cfg.trees))
-    model = fit_model(spark.read.parquet(out.training), cfg)
-    model.save(path)
-    _MODELS[key] = path
+    path = work_dir(spark, "model", out.training, repr(cfg))
+    if path not in _MODELS:
+        fit_model(spark.read.parquet(out.training), cfg).save(path)
+        _MODELS.add(path)
     return StockoutModel.load(spark, path), path
 
 
 def train_stockout_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the training job over the folder's preprocessing outputs."""
+    """Run the training job over the folder's preprocessing outputs, with a final fit of its own."""
     out = prepared(spark, data_dir)
-    root = work_dir(spark, "training", data_dir)
-    cfg = query_model_config()
-    model, _ = fitted(spark, data_dir, cfg)
-    return run_training(spark, out.training, out.holdout, root, cfg, model=model)
+    return run_training(spark, out.training, out.holdout, work_dir(spark, "training", data_dir), query_model_config())
 
 
 def fit_stockout_regressor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,3 +55,9 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the checkpoint root."""
     return f"{checkpoint_root(spark)}/depletion/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def input_version(spark: SparkSession, path: str) -> str:
+    """A text that changes when the files of a table change in name, size or time."""
+    files = spark.read.format("binaryFile").load(path).select("path", "length", "modificationTime")
+    return "|".join(sorted(f"{r[0]} {r[1]} {r[2]}" for r in files.collect()))

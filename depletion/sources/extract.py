@@ -109,7 +109,9 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
 
     CSV files are read as text first so that missing-value tokens such as
     ``NA`` become NULL before typing instead of turning a numeric column into
-    a string column.
+    a string column. CSV columns are found by their header, in any order and
+    letter case; other columns are left out, and absent ones are NULL, except for the SKU,
+    the day and the balance, which must be there. The files of one call share a header.
     """
     if fmt == "parquet":
         return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
@@ -117,15 +119,21 @@ def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFr
         raise ValueError(f"unsupported extract format {fmt!r}")
     from pyspark.sql import functions as F
 
-    text_schema = T.StructType([T.StructField(f.name, T.StringType()) for f in EXTRACT_SCHEMA])
-    raw = spark.read.schema(text_schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
+    raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
+    header = {c.strip().lower(): c for c in raw.columns}
+    missing = [c for c in ("itemsku", "daydate", "DailyBOH") if c.lower() not in header]
+    if missing:
+        raise ValueError(f"the extract has no column {', '.join(missing)}")
     cols = []
     for f in EXTRACT_SCHEMA:
-        c = F.col(f.name)
+        name = header.get(f.name.lower())
+        c = F.lit(None).cast("string") if name is None else F.col(f"`{name}`")
         if f.name == "daydate":
             cols.append(c.alias(f.name))
             continue
         cleaned = F.when(F.trim(c).isin(*CSV_NULL_TOKENS), None).otherwise(F.trim(c))
+        if isinstance(f.dataType, (T.IntegerType, T.LongType)):
+            cleaned = cleaned.try_cast("decimal(38,6)")  # keys may be written as 12345678901.0
         typed = cleaned.try_cast(f.dataType)
         cols.append(typed.alias(f.name))
     return raw.select(*cols)

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from depletion.plans.preprocess import read_registry, registry_rows, registry_skus, write_registry
@@ -62,3 +64,15 @@ def test_csv_and_parquet_extracts_give_the_same_preprocessing(spark, data_root,
     from_csv = run_preprocess(spark, read_extract(spark, csv_path, fmt="csv"), os.path.join(scratch_dir, "a")).first()
     from_parquet = run_preprocess(spark, raw, os.path.join(scratch_dir, "b")).first()
     assert from_csv.asDict() == from_parquet.asDict()
+
+
+def test_csv_columns_are_found_by_header(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "reordered.csv")
+    with open(path, "w") as f:
+        f.write("daydate,note,DAILYBOH,itemsku\n2024-11-02,x,3.5,12345678901.0\n")
+    row = read_extract(spark, path, fmt="csv").first()
+    assert (row.itemsku, row.daydate, row.DailyBOH, row.extracted_at) == (12345678901, "2024-11-02", 3.5, None)
+    with open(path, "w") as f:
+        f.write("daydate,itemsku\n2024-11-02,1\n")
+    with pytest.raises(ValueError, match="DailyBOH"):
+        read_extract(spark, path, fmt="csv")
