@@ -9,7 +9,7 @@ scored, never collected into the driver.
 from __future__ import annotations
 
 import json
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark import StorageLevel
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
@@ -67,8 +67,7 @@ class StockoutModel:
         meta = {
             "numeric": self.numeric,
             "categorical": self.categorical,
-            "missing_value": self.cfg.missing_value,
-            "hyperparams": self.cfg.hyperparams(),
+            "settings": asdict(self.cfg),
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/meta"
@@ -79,8 +78,8 @@ class StockoutModel:
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         trees = GBTRegressionModel.load(f"{path}/trees")
         codes = spark.read.parquet(f"{path}/codes")
-        cfg = ModelConfig(missing_value=meta["missing_value"], categorical=tuple(meta["categorical"]))
-        return cls(meta["numeric"], meta["categorical"], codes, trees, cfg)
+        settings = {k: tuple(v) if isinstance(v, list) else v for k, v in meta["settings"].items()}
+        return cls(meta["numeric"], meta["categorical"], codes, trees, ModelConfig(**settings))
 
 
 def regressor(cfg: ModelConfig) -> GBTRegressor:
@@ -113,8 +112,6 @@ def fit_model(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str = "
     numeric, categorical = feature_columns(train.schema, cfg)
     rows = train.filter(F.col(label).isNotNull())
     codes = fit_sku_codes(rows, categorical[0]) if categorical else None
-    if codes is not None:
-        codes = codes.persist(StorageLevel.MEMORY_AND_DISK)
     coded = rows
     for c in categorical:
         coded = apply_sku_codes(coded, codes, c)

@@ -13,16 +13,18 @@ from pyspark.sql import types as T
 
 from depletion.config import DEFAULT, PanelConfig
 from depletion.functions.columns import nan_to_null, parse_business_day
+from depletion.sources.extract import UNREADABLE
 
 _REASON = "_reject_reason"
 
 
 def with_reject_reason(raw: DataFrame, cfg: PanelConfig = DEFAULT, name: str = _REASON) -> DataFrame:
     """Add the validation verdict: NULL for a valid row, else its reason."""
-    day = parse_business_day(cfg.date_col)
+    unreadable = F.col(UNREADABLE).isNotNull() if UNREADABLE in raw.columns else F.lit(False)
     reason = (
-        F.when(F.col(cfg.sku_col).isNull(), F.lit("missing_sku"))
-        .when(day.isNull(), F.lit("bad_date"))
+        F.when(unreadable, F.lit("unreadable_value"))
+        .when(F.col(cfg.sku_col).isNull(), F.lit("missing_sku"))
+        .when(parse_business_day(cfg.date_col).isNull(), F.lit("bad_date"))
         .otherwise(F.lit(None).cast(T.StringType()))
     )
     return raw.withColumn(name, reason)
@@ -31,11 +33,14 @@ def with_reject_reason(raw: DataFrame, cfg: PanelConfig = DEFAULT, name: str = _
 def load_inventory_panel(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Valid raw rows, repeats included, with the day typed and NaN as NULL.
 
-    A row is valid when it has a SKU and its day is a real ``YYYY-MM-DD`` date.
+    A row is valid when it has a SKU, its day is a real ``YYYY-MM-DD`` date and
+    no value of it was unreadable in a text extract.
     Columns keep their source order.
     """
     out = []
     for f in raw.schema.fields:
+        if f.name == UNREADABLE:
+            continue
         if f.name == cfg.date_col:
             out.append(parse_business_day(f.name).alias(f.name))
         elif isinstance(f.dataType, (T.DoubleType, T.FloatType)):
@@ -43,13 +48,17 @@ def load_inventory_panel(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFram
         else:
             out.append(F.col(f.name))
     valid = F.col(cfg.sku_col).isNotNull() & parse_business_day(cfg.date_col).isNotNull()
+    if UNREADABLE in raw.columns:
+        valid = valid & F.col(UNREADABLE).isNull()
     return raw.filter(valid).select(*out)
 
 
 def quarantined_rows(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Rows that fail validation, with the raw day text and a reason.
 
-    ``reason`` is ``missing_sku`` when the SKU is NULL, else ``bad_date``.
+    ``reason`` is ``unreadable_value`` where a text extract holds something that
+    is no value of its column's type, else ``missing_sku`` when the SKU is NULL,
+    else ``bad_date``.
     Valid and quarantined rows together are exactly the input.
     """
     return (

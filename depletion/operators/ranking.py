@@ -18,6 +18,34 @@ from depletion.session import checkpoint_root
 _LOCAL_BITS = 33
 
 
+def _in_ranges(df: DataFrame, order: list[Column], partitions: int | None = None) -> DataFrame:
+    """Sort rows into range partitions and write them once, with their partition and place in it."""
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    ids = ordered.withColumn("_mid", F.monotonically_increasing_id())
+    checkpoint_root(spark)
+    return ids.select(
+        *df.columns,
+        F.shiftright("_mid", _LOCAL_BITS).alias("_part"),
+        F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)).alias("_local"),
+    ).checkpoint()
+
+
+def _with_offsets(placed: DataFrame, size: Column) -> DataFrame:
+    """Add the size of all earlier partitions (``_offset``) and of all partitions (``_total``)."""
+    sizes = placed.groupBy("_part").agg(size.alias("_size"))
+    # At most one row per partition: a bounded table, safe to broadcast.
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    everywhere = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"),
+        F.sum("_size").over(everywhere).alias("_total"),
+    )
+    return placed.join(F.broadcast(offsets), "_part")
+
+
 def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index",
                      partitions: int | None = None) -> DataFrame:
     """Add a 0-based position of each row in the total order ``order``.
@@ -27,23 +55,8 @@ def global_row_index(df: DataFrame, order: list[Column], name: str = "row_index"
     and place in it, so that the partition sizes and the numbered rows always
     come from the same ranges.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    ids = ordered.withColumn("_mid", F.monotonically_increasing_id())
-    ids = ids.withColumn("_part", F.shiftright(F.col("_mid"), _LOCAL_BITS)).withColumn(
-        "_local", F.col("_mid").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    )
-    checkpoint_root(spark)
-    ids = ids.checkpoint()
-    sizes = ids.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    # At most one row per partition: a bounded table, safe to broadcast.
-    w = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_part", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
-    out = ids.join(F.broadcast(offsets), "_part")
-    return out.withColumn(name, (F.col("_offset") + F.col("_local")).cast(T.LongType())).drop(
-        "_mid", "_part", "_local", "_offset"
-    )
+    out = _with_offsets(_in_ranges(df, order, partitions), F.count(F.lit(1)))
+    return out.select(*df.columns, (F.col("_offset") + F.col("_local")).cast(T.LongType()).alias(name))
 
 
 def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
@@ -51,47 +64,32 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
     """Exact quantiles with linear interpolation, as one row.
 
     For ``n`` values (NULL and NaN skipped) sorted ascending, quantile ``p`` sits at position
-    ``p * (n - 1)`` and interpolates between its two neighbours. The values
-    are ranked with ``global_row_index``, so no task has to hold them all.
-    The row also carries ``n`` and any ``extra`` aggregates over the input.
-    Empty input gives NULL quantiles.
+    ``p * (n - 1)`` and interpolates between its two neighbours. Equal values
+    are counted first and only distinct values are ranked, so a value that
+    fills much of the table is one row. The result also carries ``n`` and any
+    ``extra`` aggregates over the input. Empty input gives NULL quantiles.
     """
     extra = extra or {}
     # NaN counts as missing, like NULL.
     v = F.nanvl(F.col(value).cast(T.DoubleType()), F.lit(None).cast(T.DoubleType()))
-    vals = df.select(v.alias("_v")).where(F.col("_v").isNotNull())
-    ranked = global_row_index(vals, [F.col("_v").asc()], "_i")
-    stats = df.agg(F.count(v).alias("n"), *[e.alias(k) for k, e in extra.items()])
-    # One row per quantile: the two neighbour positions of each.
-    picks = None
+    counts = df.select(v.alias("_v")).where(F.col("_v").isNotNull()).groupBy("_v").agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = _with_offsets(_in_ranges(counts, [F.col("_v").asc()]), F.sum("_rows"))
+    inside = Window.partitionBy("_part").orderBy("_local")
+    ranked = ranked.withColumn("_end", F.col("_offset") + F.sum("_rows").over(inside))
+
+    def value_at(position: Column) -> Column:
+        return F.min(F.when(F.col("_end") > position, F.col("_v")))
+
+    picks = []
+    for alias, p in probs.items():
+        position = F.lit(float(p)) * (F.col("_total") - 1)
+        picks += [value_at(F.floor(position)).alias(f"_lo_{alias}"), value_at(F.ceil(position)).alias(f"_hi_{alias}")]
+    neighbours = ranked.agg(*picks).withColumn("_k", F.lit(1))
+    stats = df.agg(F.count(v).alias("n"), *[e.alias(k) for k, e in extra.items()]).withColumn("_k", F.lit(1))
+    out = []
     for alias, p in probs.items():
-        pos = F.lit(float(p)) * (F.col("n") - 1)
-        one = stats.select(
-            F.lit(alias).alias("_q"),
-            pos.alias("_pos"),
-            F.floor(pos).cast(T.LongType()).alias("_lo"),
-            F.ceil(pos).cast(T.LongType()).alias("_hi"),
-        )
-        picks = one if picks is None else picks.unionByName(one)
-    # ``wanted`` has one row per quantile: a bounded table, safe to broadcast.
-    wanted = F.broadcast(picks.filter(F.col("_lo") >= 0))
-    lo = ranked.join(wanted, ranked["_i"] == wanted["_lo"]).select("_q", "_pos", "_lo", F.col("_v").alias("_vlo"))
-    hi = ranked.join(wanted, ranked["_i"] == wanted["_hi"]).select("_q", F.col("_v").alias("_vhi"))
-    interp = F.col("_vlo") + (F.col("_pos") - F.col("_lo")) * (F.col("_vhi") - F.col("_vlo"))
-    per_q = lo.join(hi, "_q").select("_q", interp.alias("_val"))
-    # Stack the statistics row and the quantile values, then fold to one row.
-    names = ["n", *extra, *probs]
-    top = stats.select(*[F.col(c) for c in ["n", *extra]],
-                       *[F.lit(None).cast(T.DoubleType()).alias(a) for a in probs])
-    parts = [top]
-    for alias in probs:
-        parts.append(
-            per_q.filter(F.col("_q") == alias).select(
-                *[F.lit(None).cast(top.schema[c].dataType).alias(c) for c in ["n", *extra]],
-                *[(F.col("_val") if a == alias else F.lit(None).cast(T.DoubleType())).alias(a) for a in probs],
-            )
-        )
-    stacked = parts[0]
-    for p in parts[1:]:
-        stacked = stacked.unionByName(p)
-    return stacked.agg(*[F.max(c).alias(c) for c in names])
+        position = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = F.col(f"_lo_{alias}"), F.col(f"_hi_{alias}")
+        out.append((low + (position - F.floor(position)) * (high - low)).alias(alias))
+    # Both sides are one-row aggregates; a constant key lines them up.
+    return stats.join(neighbours, "_k").select("n", *extra, *out)

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depletion.functions.columns import is_zero
-from depletion.operators.cleaning import current_version
 from depletion.plans.panel import BOH, BOH_STORE, CLEAN_PANEL_CTE, VALID_ROWS_CTE, clean_panel, raw_extract, valid_rows
 
 
@@ -76,14 +75,17 @@ FROM g WHERE date_diff('day', gap_after, gap_before) > 1"""
 
 def duplicate_sku_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKU-days delivered more than once: copies, versions, distinct balances, kept balance."""
-    valid = valid_rows(spark, data_dir)
+    # Equal copies collapse before the two distinct counts.
+    distinct = valid_rows(spark, data_dir).groupBy("itemsku", "daydate", "extracted_at", "DailyBOH").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
     return (
-        valid.groupBy("itemsku", "daydate")
+        distinct.groupBy("itemsku", "daydate")
         .agg(
-            F.count(F.lit(1)).alias("copies"),
+            F.sum("_rows").alias("copies"),
             F.count_distinct("extracted_at").alias("versions"),
             (F.count_distinct("DailyBOH") + F.max(F.col("DailyBOH").isNull().cast("int"))).alias("boh_values"),
-            current_version(valid.columns).alias("_kept"),
+            F.max(F.struct("extracted_at", "DailyBOH")).alias("_kept"),
         )
         .filter(F.col("copies") > 1)
         .select("itemsku", "daydate", "copies", "versions", "boh_values", F.col("_kept.DailyBOH").alias("kept_boh"))

@@ -8,7 +8,7 @@ output is written in overwrite mode, so a rerun replaces its own outputs.
 
 Plan shape: the scan feeds a partial aggregate (de-duplication), one
 exchange on ``(itemsku, daydate)``, one exchange on ``itemsku`` for all
-window features, then a reliable checkpoint that both split writes and the
+window features, then one Parquet table that both split writes and the
 registry read.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from depletion.config import DEFAULT, PanelConfig
 from depletion.operators import cleaning, features, splits
-from depletion.session import checkpoint_root, input_version, work_dir
+from depletion.session import fresh_dir, input_version, work_dir
 from depletion.sources.extract import read_table, table_path
 from depletion.sources.splits_io import write_splits
 
@@ -91,19 +91,20 @@ def run_preprocess(spark: SparkSession, raw: DataFrame, out_root: str, cfg: Pane
                    run_date: dt.date | None = None) -> DataFrame:
     """Run the whole preprocessing job and return its one-row summary."""
     out = PreprocessOutputs(out_root)
-    checkpoint_root(spark)
     cleaning.quarantined_rows(raw, cfg).write.mode("overwrite").parquet(out.quarantine)
     panel = cleaning.clean_panel(raw, cfg)
-    # One pass of window features, cut from its lineage so that the two
-    # split writes and the registry reuse it and survive executor loss.
-    enriched = features.enrich_panel(panel, cfg).checkpoint(eager=True)
+    # One pass of window features, written once in the shared folder: the
+    # splits, the registry and the counts each read only their columns.
+    path = fresh_dir(spark, "panel")
+    features.enrich_panel(panel, cfg).write.parquet(path)
+    enriched = spark.read.parquet(path)
     cols = [c for c in enriched.columns if c != "_always_zero"]
     always_zero = enriched.filter("_always_zero").select(cfg.sku_col).distinct()
     write_registry(registry_rows(always_zero, run_date, cfg.sku_col), out.registry)
     train, hold = splits.time_split(enriched, cfg)
     order = [F.col(cfg.sku_col).asc_nulls_last(), F.col(cfg.date_col).asc_nulls_last()]
     write_splits(train.select(*cols), hold.select(*cols), out.root, order)
-    # Counts come from the written outputs and the checkpoint, not a new pass
+    # Counts come from the written outputs and the panel, not a new pass
     # over the raw rows with validation.
     pan = enriched.agg(F.count(F.lit(1)).alias("n"), F.count_distinct(cfg.sku_col).alias("skus")).first()
     summary = {

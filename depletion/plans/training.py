@@ -26,14 +26,6 @@ from depletion.plans.preprocess import prepared
 from depletion.plans.splits import training_period_of
 from depletion.session import fresh_dir, work_dir
 
-# Tree count used by the query functions; the job default is 500.
-QUERY_TREES = 20
-
-
-def query_model_config() -> ModelConfig:
-    return ModelConfig(trees=QUERY_TREES)
-
-
 def cross_validate(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, label: str = "days_to_oos",
                    parallelism: int = 5) -> DataFrame:
     """Fit on k-1 folds, score the held-out fold, k times; one row per fold.
@@ -59,7 +51,6 @@ def cross_validate(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, labe
             F.avg(metrics.abs_error(label, "pred")).alias("mae"),
             F.avg(metrics.abs_error(label, "_base")).alias("baseline_mae"),
         ).first()
-        model.codes.unpersist()
         return (f, r["rows"], r["skus"], r["mae"], r["baseline_mae"])
 
     try:
@@ -87,20 +78,14 @@ def evaluate_holdout(scored: DataFrame, label: str = "days_to_oos", pred: str =
 
 
 def run_training(spark: SparkSession, train_path: str, holdout_path: str, out_root: str,
-                 cfg: ModelConfig = ModelConfig(), run_time: dt.datetime | None = None,
-                 model: StockoutModel | None = None) -> DataFrame:
-    """Run the whole training job and return its run record (one row).
-
-    ``model``, when given, is a model already fitted on the same training
-    table with the same settings; it replaces the final fit.
-    """
+                 cfg: ModelConfig = ModelConfig(), run_time: dt.datetime | None = None) -> DataFrame:
+    """Run the whole training job and return its run record (one row)."""
     train = spark.read.parquet(train_path)
     hold = spark.read.parquet(holdout_path)
     assigned = fold_rules.balanced_folds(train.select("itemsku"), cfg.folds)
     cv = cross_validate(train, assigned, cfg)
     cv.write.mode("overwrite").parquet(f"{out_root}/cv_folds")
-    if model is None:
-        model = fit_model(train, cfg)
+    model = fit_model(train, cfg)
     model.save(f"{out_root}/model")
     scored = model.transform(hold)
     evaluation = evaluate_holdout(scored)
@@ -136,9 +121,8 @@ def run_training(spark: SparkSession, train_path: str, holdout_path: str, out_ro
 _MODELS: set[str] = set()
 
 
-def fitted(spark: SparkSession, data_dir: str, cfg: ModelConfig | None = None) -> tuple[StockoutModel, str]:
+def fitted(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> tuple[StockoutModel, str]:
     """A model of the folder's training table, fitted once per process, settings and state of the extract."""
-    cfg = cfg or query_model_config()
     out = prepared(spark, data_dir)
     path = work_dir(spark, "model", out.training, repr(cfg))
     if path not in _MODELS:
@@ -147,36 +131,36 @@ def fitted(spark: SparkSession, data_dir: str, cfg: ModelConfig | None = None) -
     return StockoutModel.load(spark, path), path
 
 
-def train_stockout_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_stockout_model(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Run the training job over the folder's preprocessing outputs, with a final fit of its own."""
     out = prepared(spark, data_dir)
-    return run_training(spark, out.training, out.holdout, work_dir(spark, "training", data_dir), query_model_config())
+    return run_training(spark, out.training, out.holdout, work_dir(spark, "training", data_dir), cfg)
 
 
-def fit_stockout_regressor(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_stockout_regressor(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Fitted values of the model on its own training rows."""
-    model, _ = fitted(spark, data_dir)
+    model, _ = fitted(spark, data_dir, cfg)
     train = spark.read.parquet(prepared(spark, data_dir).training)
     return model.transform(train).select("itemsku", "daydate", "days_to_oos", "pred")
 
 
-def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_model(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Five-fold SKU-grouped cross-validation with a mean-label baseline."""
     train = spark.read.parquet(prepared(spark, data_dir).training)
     assigned = fold_rules.balanced_folds(train.select("itemsku"), 5)
-    return cross_validate(train, assigned, query_model_config())
+    return cross_validate(train, assigned, cfg)
 
 
-def predict_raw_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_raw_days(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Raw model predictions for every hold-out row."""
-    model, _ = fitted(spark, data_dir)
+    model, _ = fitted(spark, data_dir, cfg)
     hold = spark.read.parquet(prepared(spark, data_dir).holdout)
     return model.transform(hold).select("itemsku", "daydate", "pred")
 
 
-def evaluate_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_holdout_model(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Hold-out MAE and median error of the model, per SKU and overall."""
-    model, path = fitted(spark, data_dir)
+    model, path = fitted(spark, data_dir, cfg)
     hold = spark.read.parquet(prepared(spark, data_dir).holdout)
     evaluation = evaluate_holdout(model.transform(hold))
     out = f"{path}_holdout_errors"
@@ -184,9 +168,9 @@ def evaluate_holdout_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(out)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Total split gain and split count per feature of the fitted model."""
-    model, path = fitted(spark, data_dir)
+    model, path = fitted(spark, data_dir, cfg)
     return importance(model, path)
 
 
@@ -200,14 +184,14 @@ def top_features_of(imp: DataFrame, n: int = 20) -> DataFrame:
     return top.select(F.row_number().over(w).cast(T.IntegerType()).alias("rank"), "feature", "gain", "split")
 
 
-def top_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_features(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """The 20 features with the largest total gain."""
-    return top_features_of(feature_importance(spark, data_dir), 20)
+    return top_features_of(feature_importance(spark, data_dir, cfg), 20)
 
 
-def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_round_trip(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Save a fitted model, load it in a new session, and compare hold-out scores."""
-    model, _ = fitted(spark, data_dir)
+    model, _ = fitted(spark, data_dir, cfg)
     path = fresh_dir(spark, "round-trip")
     model.save(path)
     other = spark.newSession()

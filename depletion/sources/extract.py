@@ -8,6 +8,7 @@ silently changing a column's type.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Columns of the raw daily extract in delivery order. ``daydate`` arrives as
@@ -88,6 +89,9 @@ SCHEMAS = {
     "holiday_calendar": HOLIDAY_SCHEMA,
 }
 
+# Column of CSV extracts that names the fields whose text could not be typed.
+UNREADABLE = "unreadable"
+
 # Text tokens that a CSV export uses for a missing value.
 CSV_NULL_TOKENS = ("", "NA", "N/A", "NaN", "nan", "null", "NULL", "None", "#N/A")
 
@@ -104,36 +108,43 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
-def read_extract(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_extract(spark: SparkSession, path: str, fmt: str = "parquet", extra: str | None = None) -> DataFrame:
     """Read raw extract files (Parquet or headed CSV) with the declared schema.
 
-    CSV files are read as text first so that missing-value tokens such as
-    ``NA`` become NULL before typing instead of turning a numeric column into
-    a string column. CSV columns are found by their header, in any order and
-    letter case; other columns are left out, and absent ones are NULL, except for the SKU,
-    the day and the balance, which must be there. The files of one call share a header.
+    ``extra`` declares further columns of the files as DDL, such as
+    ``"promo_price double"``; they stay with the rows, and numeric ones become
+    model features. Undeclared columns are left out.
+
+    CSV columns are found by their header, in any order and letter case. Absent
+    ones are NULL, except for the SKU, the day and the balance, which must be
+    there. Missing-value tokens such as ``NA`` become NULL. ``unreadable`` names
+    the columns whose text is no value of their type (NULL if there are none);
+    validation quarantines such rows. The files of one call share a header.
     """
+    fields = [*EXTRACT_SCHEMA.fields, *(T.StructType.fromDDL(extra).fields if extra else [])]
     if fmt == "parquet":
-        return spark.read.schema(EXTRACT_SCHEMA).parquet(path)
+        return spark.read.schema(T.StructType(fields)).parquet(path)
     if fmt != "csv":
         raise ValueError(f"unsupported extract format {fmt!r}")
-    from pyspark.sql import functions as F
-
     raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(path)
     header = {c.strip().lower(): c for c in raw.columns}
     missing = [c for c in ("itemsku", "daydate", "DailyBOH") if c.lower() not in header]
     if missing:
         raise ValueError(f"the extract has no column {', '.join(missing)}")
-    cols = []
-    for f in EXTRACT_SCHEMA:
+    cols, unreadable = [], []
+    for f in fields:
         name = header.get(f.name.lower())
         c = F.lit(None).cast("string") if name is None else F.col(f"`{name}`")
         if f.name == "daydate":
             cols.append(c.alias(f.name))
             continue
         cleaned = F.when(F.trim(c).isin(*CSV_NULL_TOKENS), None).otherwise(F.trim(c))
+        typed = cleaned
         if isinstance(f.dataType, (T.IntegerType, T.LongType)):
-            cleaned = cleaned.try_cast("decimal(38,6)")  # keys may be written as 12345678901.0
-        typed = cleaned.try_cast(f.dataType)
+            typed = cleaned.try_cast("decimal(38,6)")  # keys may be written as 12345678901.0
+        typed = typed.try_cast(f.dataType)
         cols.append(typed.alias(f.name))
-    return raw.select(*cols)
+        if name is not None:
+            unreadable.append(F.when(cleaned.isNotNull() & typed.isNull(), F.lit(f.name)))
+    names = F.concat_ws(",", *unreadable)
+    return raw.select(*cols, F.when(names != "", names).alias(UNREADABLE))

@@ -6,6 +6,8 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from depletion.model.features import feature_columns
+from depletion.operators import cleaning
 from depletion.plans.preprocess import read_registry, registry_rows, registry_skus, write_registry
 from depletion.sources.extract import EXTRACT_SCHEMA, read_extract
 
@@ -24,7 +26,7 @@ def test_csv_extract_reads_missing_tokens_as_null(spark, scratch_dir):
     with open(path, "w") as fh:
         fh.write("\n".join(lines) + "\n")
     df = read_extract(spark, path, fmt="csv")
-    assert [f.dataType for f in df.schema] == [f.dataType for f in EXTRACT_SCHEMA]
+    assert [f.dataType for f in df.drop("unreadable").schema] == [f.dataType for f in EXTRACT_SCHEMA]
     rows = df.collect()
     assert rows[0]["DailyBOH"] is None and rows[1]["DailyBOH"] == 0.0
     assert rows[2]["itemsku"] is None and rows[3]["DailyBOH"] is None
@@ -66,6 +68,17 @@ def test_csv_and_parquet_extracts_give_the_same_preprocessing(spark, data_root,
     assert from_csv.asDict() == from_parquet.asDict()
 
 
+def test_unreadable_values_are_quarantined_and_declared_columns_kept(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "extra.csv")
+    # Rows made up for the test, one with a thousands separator and one with a broken SKU.
+    with open(path, "w") as f:
+        f.write('itemsku,daydate,DailyBOH,promo\n1,2024-11-01,5,0.5\n2,2024-11-01,"1,234",1\nx3,2024-11-01,5,1\n4,2024-11-01,NA,\n')
+    raw = read_extract(spark, path, fmt="csv", extra="promo double")
+    assert sorted((r.itemsku, r.DailyBOH, r.promo) for r in cleaning.clean_panel(raw).collect()) == [(1, 5.0, 0.5), (4, None, None)]
+    assert [r.reason for r in cleaning.quarantined_rows(raw).collect()] == ["unreadable_value"] * 2
+    assert "promo" in feature_columns(cleaning.clean_panel(raw).schema)[0]
+
+
 def test_csv_columns_are_found_by_header(spark, scratch_dir):
     path = os.path.join(scratch_dir, "reordered.csv")
     with open(path, "w") as f:
