@@ -47,9 +47,9 @@ def word_blocks(data: np.ndarray, offsets: np.ndarray,
     while pos < end:
         stop = min(pos + size, end)
         if stop < end:
-            whole = int(offsets[np.searchsorted(offsets, stop, "right") - 1])
-            if whole > pos:
-                stop = whole
+            start = int(offsets[np.searchsorted(offsets, stop, "right") - 1])
+            if start > pos:
+                stop = start
             else:
                 text_end = int(offsets[np.searchsorted(offsets, pos, "right")])
                 stop = text_end if whole else stop

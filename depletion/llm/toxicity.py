@@ -130,10 +130,9 @@ class CompressionModel:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         data, offsets = text_buffer(texts)
-        hits = np.zeros(len(texts), np.int64)
+        found = [np.zeros((2, 0), np.uint64)]
         for block, bounds, owner in word_blocks(data, offsets):
             w = Words(block, bounds)
-            # Each distinct word of a piece counts once.
             values, where, back = np.unique(w.values, return_index=True, return_inverse=True)
             if len(self._known) > _CACHE_WORDS:
                 self._known.clear()
@@ -143,8 +142,10 @@ class CompressionModel:
             words = [text[w.starts[i]:w.ends[i]] for i in where[new]]
             self._known.update(zip([values[i] for i in new], self.toxic_words(words).tolist()))
             toxic = np.array([self._known[v] for v in values], bool)[back]
-            pairs = np.unique(np.stack([w.owner[toxic], back[toxic]]), axis=1)[0]
-            np.add.at(hits, owner, np.bincount(pairs, minlength=len(owner)))
+            found.append(np.unique(np.stack([owner[w.owner[toxic]].view(np.uint64), w.values[toxic]]), axis=1))
+        # Each distinct word of a text counts once, in however many pieces it stands.
+        pairs = np.unique(np.concatenate(found, axis=1), axis=1)[0].view(np.int64)
+        hits = np.bincount(pairs, minlength=len(texts))
         return self.scores[np.minimum(hits, len(self.scores) - 1)]
 
 

@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -15,12 +16,13 @@ from depletion.llm import chat, queries
 from depletion.llm.decontamination import find_benchmark_text, remove_hits
 from depletion.llm.language import fit_languages, with_language
 from depletion.llm.mixing import mix, with_copies
-from depletion.llm.repeats import without_repeats
+from depletion.llm.repeats import anchored_segments, without_repeats
 from depletion.llm.simhash import near_duplicates, near_links, simhash
 from depletion.llm.components import connected_components
 from depletion.llm.token_counts import with_token_counts
 from depletion.llm.token_files import read_token_files, token_index, write_token_files
-from depletion.llm.toxicity import fit_toxicity, with_toxicity
+from depletion.llm.textbytes import BLOCK_BYTES
+from depletion.llm.toxicity import CompressionModel, fit_toxicity, with_toxicity
 from depletion.llm.vector_search import top_k
 
 SCHEMA = "doc_id long, text string, source string, n_tokens string, score string"
@@ -75,6 +77,32 @@ def test_repeated_passages(docs, texts):
         assert (row.n_bytes, row.n_removed, row.kept_sha256) == (len(text), gone.sum(), hashlib.sha256(kept).hexdigest())
 
 
+def test_repeated_passages_far_into_a_long_first_text(spark):
+    rng = random.Random(4)
+    long, passage = "".join(rng.choices("abcdefgh ", k=1_300_000)), "".join(rng.choices("abcdefgh ", k=600))
+    # One copy lies across the end of the first half MiB, one far behind it.
+    cut = (1 << 19) - 300
+    long = long[:cut] + passage + long[cut:1_200_000] + passage + long[1_200_000:]
+    other = "x" + passage + "y"
+    alone, later = (anchored_segments(pa.array(t), 400).to_pylist()[-1] for t in ([long], [other, long]))
+    assert alone == later
+    docs = spark.createDataFrame([(0, long), (1, other)], "doc_id long, text string").coalesce(1)
+    rows = {r.doc_id: r for r in without_repeats(docs).collect()}
+    assert (rows[0].n_removed, rows[0].n_spans, rows[1].kept) == (1200, 2, b"xy")
+    assert rows[0].kept == long.replace(passage, "").encode()
+
+
+def test_toxic_words_of_a_long_text_count_once():
+    rng = random.Random(6)
+    plain = [sentence(rng, 40) for _ in range(40)]
+    # "zzkrawk" and "qqvexxo" are made-up words that stand for toxic ones.
+    model = CompressionModel.fit(plain + [f"{t} zzkrawk qqvexxo" for t in plain], [0] * 40 + [1] * 40)
+    model.scores = np.array([0.0, 0.25, 0.5, 1.0])
+    filler = (plain[0] + " ") * (BLOCK_BYTES // len(plain[0]))
+    long = f"zzkrawk {filler} zzkrawk {filler} zzkrawk"
+    assert model.score(pa.array(["zzkrawk", long])).tolist() == model.score(pa.array([long, "zzkrawk"])).tolist() == [0.25, 0.25]
+
+
 def test_near_duplicates_and_crowded_groups(spark, docs, texts):
     values = {i: simhash(t) & (2**64 - 1) for i, t in enumerate(texts)}
     rows = {r.doc_id: r for r in near_duplicates(docs).collect()}
