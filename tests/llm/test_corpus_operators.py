@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from depletion.llm import chat, queries
-from depletion.llm.decontamination import find_benchmark_text, remove_hits
+from depletion.llm.decontamination import WindowIndex, find_benchmark_text, remove_hits
 from depletion.llm.language import fit_languages, with_language
 from depletion.llm.mixing import mix, with_copies
 from depletion.llm.repeats import anchored_segments, without_repeats
@@ -129,6 +129,34 @@ def test_benchmark_text_in_blocks(spark, docs):
     assert remove_hits(results[0]).where("doc_id = 100").first().text == "Before,  after "
 
 
+def test_benchmark_text_in_a_long_first_text():
+    rng = random.Random(12)
+    item, short = sentence(rng, 30), sentence(rng, 13)
+    filler = (sentence(rng, 5000) + " ").split(" ")[:-1]
+    words = filler * (BLOCK_BYTES // len(" ".join(filler)) + 1)
+    size = np.cumsum([len(w) + 1 for w in words])
+    # One item lies across the end of the first block, others stand early and at the end.
+    across = int(np.searchsorted(size, BLOCK_BYTES - 300))
+    words = [*words[:50], *short.split(), *words[50:across], *item.split(), *words[across:], *filler[:2000], *short.split()]
+    text = " ".join(words)
+    assert len(text) > BLOCK_BYTES
+    hit = np.zeros(len(words) + 1, int)
+    for passage in (item.split(), short.split()):
+        for k in range(len(words) - 12):
+            if any(words[k:k + 13] == passage[j:j + 13] for j in range(len(passage) - 12)):
+                hit[k:k + 13] = 1
+    runs = np.flatnonzero(np.diff(np.append(0, hit))).tolist()
+    index = WindowIndex(pa.array([item, short]), ["item", "short"], 13)
+    for texts in ([text, "one"], ["one", text]):
+        none = pa.array([None] * 2, pa.list_(pa.string()))
+        row = index.scan(pa.array(texts), none, none).to_pylist()[texts.index(text)]
+        assert row == {"n_words": len(words), "hits": runs, "items": ["item", "short"]}
+    # A long item that comes first is searched for as a whole, too.
+    around = " ".join(words[across - 20:across + 60])
+    assert len(WindowIndex(pa.array([text]), ["long"], 13).value) == len(words) - 12
+    assert WindowIndex(pa.array([text]), ["long"], 13).scan(pa.array([around]), none[:1], none[:1])[0].as_py()["hits"] == [0, 80]
+
+
 def test_mix_reaches_targets(spark):
     rng = random.Random(1)
     rows = [(i, sentence(rng, rng.randint(1, 60)), rng.choice(["a", "a", "a", "b", "c", None])) for i in range(3000)]
