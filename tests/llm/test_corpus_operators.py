@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from depletion.llm import chat, queries
 from depletion.llm.decontamination import WindowIndex, find_benchmark_text, remove_hits
-from depletion.llm.language import fit_languages, with_language
+from depletion.llm.language import Centroids, fit_languages, ngram_counts, with_language
 from depletion.llm.mixing import mix, with_copies
 from depletion.llm.repeats import anchored_segments, without_repeats
 from depletion.llm.simhash import near_duplicates, near_links, simhash
@@ -200,6 +200,18 @@ def test_classifiers_on_held_out_rows(spark, docs, data_root):
     assert {r.doc_id: r.lang_pred for r in with_language(docs, model).collect()}[0] == "und"
 
 
+def test_language_of_a_long_first_text():
+    rng = random.Random(8)
+    # Two made-up languages with letters of their own.
+    one, two = ([" ".join("".join(rng.choices(a, k=5)) for _ in range(60)) for _ in range(20)] for a in ("abcdef", "uvwxyz"))
+    model = Centroids.fit(ngram_counts(pa.array(one + two)), np.array(["one"] * 20 + ["two"] * 20, object))
+    long = (one[0] + " ") * (BLOCK_BYTES // len(one[0]) + 1) + two[0]
+    first, later = model.predict(pa.array([long, "x"])).to_pylist()[0], model.predict(pa.array(["x", long])).to_pylist()[1]
+    assert first == later and first["lang"] == "one"
+    counts = ngram_counts(pa.array([long]))
+    assert counts.sum() == len(long) - 2
+
+
 def test_empty_tables(spark, docs, scratch_dir):
     none = docs.limit(0)
     write_token_files(none, os.path.join(scratch_dir, "none"), queries.tokenizer_path())
