@@ -8,12 +8,13 @@ on the way down and leaves a node, with all below it, once they exceed the limit
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import accumulate, combinations
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depletion.llm.components import connected_components
@@ -21,6 +22,7 @@ from depletion.llm.storage import stored
 from depletion.llm.textbytes import ragged
 
 _CHUNK = 1 << 16
+_FREE_BITS = 10
 _LINKS = "array<struct<a:long,b:long>>"
 
 
@@ -130,38 +132,40 @@ def near_links(nodes: DataFrame, max_bits: int = 2, blocks: int = 4, group_limit
     ``nodes`` has one row (node, fingerprint) per distinct fingerprint. Two of them that
     differ in at most ``max_bits`` bits agree in at least blocks - max_bits blocks of
     bits, so they meet in a group keyed by those. Each group is searched through its index and
-    gives a spanning set of links, not all pairs. The members of groups beyond ``group_limit``
-    meet at the values halfway between them instead, where at most a few dozen can.
+    gives a spanning set of links, not all pairs. A group beyond ``group_limit`` is first split
+    in the same way by the bits that its key leaves free, as often as it takes.
     """
-    width = 64 // blocks
-    masks = [sum(((1 << width) - 1) << (width * k) for k in c) for c in combinations(range(blocks), blocks - max_bits)]
-    keys = F.array(*[F.struct(F.lit(i).alias("k"), F.col("fingerprint").bitwiseAND(F.lit(_signed(m))).alias("v"))
-                     for i, m in enumerate(masks)])
-    keyed = nodes.withColumn("key", F.explode(keys)).select("node", "fingerprint", "key.k", "key.v")
-    large = stored(keyed.groupBy("k", "v").count().where(F.col("count") > group_limit).select("k", "v"), "simhash")
-    groups = keyed.join(large, ["k", "v"], "left_anti").groupBy("k", "v").agg(
-        F.collect_list(F.struct("node", "fingerprint")).alias("group")).where(F.size("group") > 1)
-
     @F.arrow_udf(_LINKS)
     def search(groups: pa.Array) -> pa.Array:
         return group_links(groups, max_bits)
 
-    links = groups.select(F.explode(search("group")).alias("l")).select("l.a", "l.b")
-
-    crowded = keyed.join(large, ["k", "v"], "left_semi").select("node", "fingerprint").distinct()
-    return links.unionByName(_links_by_midpoint(crowded, max_bits))
-
-
-def _links_by_midpoint(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """Values at most 2r bits apart share a value within r bits of both."""
-    if max_bits % 2:
-        raise ValueError("max_bits must be even")
-    radius = max_bits // 2
-    flips = [sum(1 << k for k in c) for r in range(radius + 1) for c in combinations(range(64), r)]
-    near = nodes.withColumn("flip", F.explode(F.array(*[F.lit(_signed(f)) for f in flips])))
-    near = near.withColumn("midpoint", F.col("fingerprint").bitwiseXOR(F.col("flip")))
-    least = F.min("node").over(Window.partitionBy("midpoint"))
-    return near.select(F.col("node").alias("a"), least.alias("b")).where(F.col("a") != F.col("b")).distinct()
+    masks, rows, found = [0], nodes.select("node", "fingerprint", F.lit(0).alias("k")), []
+    while True:
+        finer = [_finer_masks(m, blocks, blocks - max_bits) for m in masks]
+        masks, ways = [m for group in finer for m in group], len(finer[0])
+        keyed = rows.withColumn("k", F.explode(F.array(*[F.col("k") * ways + i for i in range(ways)]))).withColumn(
+            "v", F.col("fingerprint").bitwiseAND(F.get(F.array(*[F.lit(_signed(m)) for m in masks]), F.col("k"))))
+        groups, crowded = keyed, None
+        # So few free bits cannot tell more values apart than one search takes.
+        if max(64 - m.bit_count() for m in masks) > _FREE_BITS:
+            large = stored(keyed.groupBy("k", "v").count().where(F.col("count") > group_limit).select("k", "v"), "simhash")
+            if not large.isEmpty():
+                groups = keyed.join(large, ["k", "v"], "left_anti")
+                crowded = keyed.join(large, ["k", "v"], "left_semi").select("node", "fingerprint", "k")
+        groups = groups.groupBy("k", "v").agg(
+            F.collect_list(F.struct("node", "fingerprint")).alias("group")).where(F.size("group") > 1)
+        found.append(groups.select(F.explode(search("group")).alias("l")).select("l.a", "l.b"))
+        if crowded is None:
+            return reduce(DataFrame.unionByName, found)
+        rows = stored(crowded, "simhash")
+
+
+def _finer_masks(mask: int, blocks: int, agree: int) -> list[int]:
+    """The mask with each choice of ``agree`` out of ``blocks`` blocks of its free bits added."""
+    free = [1 << k for k in range(64) if not mask >> k & 1]
+    ends = [len(free) * k // blocks for k in range(blocks + 1)]
+    parts = [sum(free[a:b]) for a, b in zip(ends, ends[1:])]
+    return [mask | sum(c) for c in combinations(parts, agree)]
 
 
 def _signed(x: int) -> int:

@@ -116,6 +116,22 @@ def test_near_duplicates_and_crowded_groups(spark, docs, texts):
     assert groups[0] == groups[1] and set(groups[0].values()) == {0}
 
 
+@pytest.mark.parametrize("max_bits", [1, 2])
+def test_crowded_groups_link_like_all_pairs(spark, max_bits):
+    rng = np.random.default_rng(7)
+    center = rng.integers(0, 1 << 62, 12)
+    flips = np.bitwise_or.reduce(np.int64(1) << rng.integers(0, 62, (600, 3)), axis=1)
+    points = np.unique(np.append(center, center[rng.integers(0, 12, 600)] ^ flips))
+    nodes = spark.createDataFrame(list(enumerate(points.tolist())), "node long, fingerprint long")
+    near = np.bitwise_count(points[:, None] ^ points) <= max_bits
+    want = np.arange(len(points))
+    while (want != (least := np.where(near, want, len(want)).min(axis=1))).any():
+        want = least
+    links = near_links(nodes, max_bits, group_limit=8)
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert [got.get(k, k) for k in range(len(points))] == want.tolist()
+
+
 def test_benchmark_text_in_blocks(spark, docs):
     rng = random.Random(9)
     items = [(f"i{k}", sentence(rng, n)) for k, n in enumerate((30, 30, 5))] + [(None, None), ("empty", "")]
