@@ -6,21 +6,25 @@ tables with its production settings and returns one row per document, vector or
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depletion.llm import chat
+from depletion.llm.archives import capture_histories, write_archives
 from depletion.llm.decontamination import find_benchmark_text
 from depletion.llm.language import fit_languages, with_language
 from depletion.llm.mixing import with_copies, word_count
 from depletion.llm.repeats import without_repeats
 from depletion.llm.simhash import near_duplicates
+from depletion.llm.spelling import count_words, spelling_forms
 from depletion.llm.storage import stored
 from depletion.llm.token_counts import with_token_counts
 from depletion.llm.token_files import read_token_files, token_index, write_token_files
 from depletion.llm.toxicity import fit_toxicity, with_toxicity
+from depletion.llm.vector_codes import fit_codebooks, usable_vectors, with_codes
 from depletion.llm.vector_search import top_k
 from depletion.session import fresh_dir
 
@@ -100,3 +104,28 @@ def repeated_text(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What remains of every document once passages of 400 bytes that stand elsewhere too are removed."""
     cleaned = without_repeats(_table(spark, sf_dir, "documents").select("doc_id", "text"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
+def word_spellings(docs: DataFrame) -> DataFrame:
+    """Every word that occurs three times, with the more frequent word it may be a misspelling of."""
+    return spelling_forms(count_words(docs))
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as web archives and read each capture's record back, in order of the capture histories."""
+    path = fresh_dir(spark, "archives")
+    write_archives(_table(spark, sf_dir, "pages"), path)
+    return capture_histories(spark, path).select(
+        F.col("record_id").cast("long").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("long").alias("refers_to"))
+
+
+def vector_codes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector as a code of eight codebook entries, with its error and that of all vectors of its label."""
+    vectors = usable_vectors(_table(spark, sf_dir, "embeddings").select("vec_id", "embedding", "label"))
+    books = fit_codebooks(vectors)
+    digest = hashlib.sha256(",".join(str(v) for b in books for v in b.entries.ravel().tolist()).encode()).hexdigest()
+    coded = stored(with_codes(vectors, books).select("vec_id", "label", "code", "error"), "codes")
+    sums = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    return coded.join(sums, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
