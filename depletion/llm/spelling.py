@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depletion.llm.storage import stored
+from depletion.llm.storage import arrow_rows, stored
 from depletion.llm.textbytes import prefix_hash, ragged, range_hash, text_buffer, word_blocks
 
 _LETTER = np.zeros(256, bool)
@@ -83,7 +83,7 @@ def _halved(rows: DataFrame) -> DataFrame:
                 F.col("_c.tail").cast("int").alias("tail")))
 
 
-def near_words(words: DataFrame, crowded: int = 10_000) -> DataFrame:
+def near_words(words: DataFrame, crowded: int = 100) -> DataFrame:
     """Every pair of words one edit apart, once, as (a, a_n, b, b_n).
 
     ``words`` has distinct words and their counts n. Where a chunk brings together more than
@@ -136,7 +136,8 @@ def spelling_forms(words: DataFrame, times: float = 2) -> DataFrame:
     number of near words. ``root`` follows the forms to the last one, and is the word itself without a form.
     An empty table gives no rows. Further columns are left out.
     """
-    words = stored(words.select("word", F.col("n").cast("long")), "spelling")
+    with arrow_rows(words.sparkSession, 1000):
+        words = stored(words.select("word", F.col("n").cast("long")), "spelling")
     pairs = stored(near_words(words), "spelling")
     both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("b_n").alias("a_n"),
                                           F.col("a").alias("b"), F.col("a_n").alias("b_n")))
