@@ -8,7 +8,6 @@ order from the first task to the last. Pages with the same content are found by
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -110,7 +109,7 @@ def _line(name: str, value: Column) -> Column:
 def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url", text_col: str = "html",
                    captured_at: str | Column = "1970-01-01T00:00:00Z", smallest: int = 100,
                    file_bytes: int = 32 << 20) -> None:
-    """Write one WARC record per page, in files of about ``file_bytes`` each.
+    """Write one WARC record per page, in files of at most about ``file_bytes`` each.
 
     Of pages with the same payload of at least ``smallest`` bytes the one with the smallest id is a response, the others
     revisits without a payload of their own. A null text is an empty payload, a null URL has no header line.
@@ -122,8 +121,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
     rows = rows.withColumn("digest", F.sha2(F.col("text").cast("binary"), 256))
     sizes = stored(rows.select("id", "digest", F.octet_length("text").alias("size")), "payloads")
     revisits = stored(find_revisits(sizes.where(F.col("size") >= smallest)), "revisits")
-    total = sizes.agg(F.sum(F.col("size") + 500.0)).first()[0] or 0
-    rows = rows.repartition(max(1, math.ceil(total / file_bytes)), "id", "digest").join(revisits, ["id", "digest"], "left")
+    mean = sizes.agg(F.avg("size")).first()[0] or 0
+    rows = rows.join(revisits, ["id", "digest"], "left")
     again = F.col("refers_to").isNotNull()
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_CRLF}Content-Type: text/html; charset=utf-8{_CRLF}"),
                     _line("Content-Length", F.octet_length("text")), F.lit(_CRLF))
@@ -138,7 +137,8 @@ def write_archives(pages: DataFrame, path: str, id_col: str = "page_id", url_col
         _line("Content-Type", F.lit("application/http;msgtype=response")),
         _line("Content-Length", F.octet_length("body")), F.lit(_CRLF), F.col("body"))
     # Two line breaks end every record, as the text writer ends every row.
-    rows.select(record.alias("value")).write.option("lineSep", _END).text(path)
+    per_file = max(1, int(file_bytes / (mean + 500)))
+    rows.select(record.alias("value")).write.option("lineSep", _END).option("maxRecordsPerFile", per_file).text(path)
 
 
 def _headers(raw: bytes) -> dict[str, str]:
