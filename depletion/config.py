@@ -68,12 +68,10 @@ class ModelConfig:
     max_bins: int = 255
     min_instances_per_node: int = 20
     feature_fraction: str = "0.8"
-    subsample: float = 1.0
     seed: int = 42
     folds: int = 5
-    # Value given to a missing feature; below any real balance or count so that
-    # a split can isolate missing values.
-    missing_value: float = -1.0e9
+    # Split on the SKU itself instead of on its dictionary code.
+    native_sku: bool = False
     categorical: tuple[str, ...] = ("itemsku",)
     exclude: tuple[str, ...] = ("daydate", "oos_date", "days_to_oos")
     extra: dict = field(default_factory=dict)
@@ -89,7 +87,6 @@ class ModelConfig:
             "max_bins": str(self.max_bins),
             "min_instances_per_node": str(self.min_instances_per_node),
             "colsample": self.feature_fraction,
-            "subsample": str(self.subsample),
             "random_state": str(self.seed),
             "metric": "mae",
         }

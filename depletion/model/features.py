@@ -1,8 +1,8 @@
-"""Feature selection and feature-vector assembly for the day-count model."""
+"""Feature selection and feature arrays for the day-count model."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -31,20 +31,7 @@ def encoded_name(col: str) -> str:
     return f"{col}__code"
 
 
-def assemble(df: DataFrame, numeric: list[str], categorical: list[str], cfg: ModelConfig = ModelConfig(),
-             out: str = "features") -> DataFrame:
-    """Add a dense feature vector; NULL and NaN become ``cfg.missing_value``.
-
-    Categorical columns must already be coded (see ``SkuCoder``); an unseen
-    category has a NULL code and so scores as missing.
-    """
+def feature_array(numeric: list[str], categorical: list[str]) -> Column:
+    """All features of a row as doubles, in order; categorical columns by their codes, missing values as NULL or NaN."""
     cols = [F.col(c) for c in numeric] + [F.col(encoded_name(c)) for c in categorical]
-    filled = [F.coalesce(F.nanvl(c.cast(T.DoubleType()), F.lit(None).cast(T.DoubleType())),
-                         F.lit(cfg.missing_value)) for c in cols]
-    return df.withColumn(out, F.array(*filled)).withColumn(out, _to_vector(F.col(out)))
-
-
-def _to_vector(c):
-    from pyspark.ml.functions import array_to_vector
-
-    return array_to_vector(c)
+    return F.array(*[c.cast(T.DoubleType()) for c in cols])

@@ -1,9 +1,10 @@
-"""The days-to-stock-out regressor: SKU coding plus MLlib gradient-boosted trees.
+"""The days-to-stock-out regressor: SKU coding plus gradient-boosted trees.
 
-``StockoutModel`` bundles what scoring needs: the feature list, the SKU code
-table and the fitted ``GBTRegressionModel``. The SKU code table grows with
+``StockoutModel`` bundles what scoring needs: the feature list, a table with
+one row per training SKU and the fitted trees. That table grows with
 the catalogue, so it is kept as a DataFrame and joined to the rows being
-scored, never collected into the driver.
+scored, never collected into the driver. With ``native_sku`` it says for every
+split on the SKU which way each SKU goes; otherwise it holds the SKU's code.
 """
 
 from __future__ import annotations
@@ -11,17 +12,18 @@ from __future__ import annotations
 import json
 from dataclasses import asdict, dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depletion.config import ModelConfig
-from depletion.model.features import assemble, encoded_name, feature_columns
+from depletion.model.boosting import Ensemble, fit_ensembles, new_tree, predictions
+from depletion.model.features import encoded_name, feature_array, feature_columns
 from depletion.operators.joins import lookup_join
 from depletion.operators.ranking import global_row_index
-from depletion.session import checkpoint_root
+from depletion.session import fresh_dir
 
 
 def fit_sku_codes(train: DataFrame, key: str = "itemsku") -> DataFrame:
@@ -33,17 +35,16 @@ def fit_sku_codes(train: DataFrame, key: str = "itemsku") -> DataFrame:
 
 def apply_sku_codes(df: DataFrame, codes: DataFrame, key: str = "itemsku") -> DataFrame:
     """Add the SKU code; an unseen or NULL SKU gets NULL and scores as missing."""
-    if encoded_name(key) in df.columns:
-        df = df.drop(encoded_name(key))
-    return lookup_join(df, codes, key, "left")
+    return lookup_join(df.drop(*[c for c in codes.columns if c != key]), codes, key, "left")
 
 
 @dataclass
 class StockoutModel:
     numeric: list[str]
     categorical: list[str]
+    # One row per training SKU: its code, or its side of every split on the SKU.
     codes: DataFrame
-    trees: GBTRegressionModel
+    trees: Ensemble
     cfg: ModelConfig
 
     @property
@@ -52,22 +53,26 @@ class StockoutModel:
 
     def transform(self, df: DataFrame, out: str = "pred") -> DataFrame:
         """Add the raw prediction (may be negative) to every input row."""
-        coded = df
-        for c in self.categorical:
-            coded = apply_sku_codes(coded, self.codes, c)
-        assembled = assemble(coded, self.numeric, self.categorical, self.cfg, "_features")
-        scored = self.trees.setFeaturesCol("_features").setPredictionCol(out).transform(assembled)
-        return scored.drop("_features", *[encoded_name(c) for c in self.categorical])
+        coded = apply_sku_codes(df, self.codes, self.categorical[0]) if self.categorical else df
+        native = self.cfg.native_sku
+        x = feature_array(self.numeric, [] if native else self.categorical)
+        pred = predictions(df, {0: self.trees}, F.lit(0), x, F.col("sides") if native else None)
+        return coded.withColumn(out, pred).drop("sides", *[encoded_name(c) for c in self.categorical])
 
     def save(self, path: str) -> None:
-        """Persist trees, SKU codes and feature metadata under ``path``."""
+        """Persist trees, SKU table and feature metadata under ``path``."""
         spark = self.codes.sparkSession
-        self.trees.write().overwrite().save(f"{path}/trees")
+        nodes = self.trees.trees
+        tree, node = np.indices(nodes.shape)
+        table = pa.table({"tree": tree.ravel(), "node": node.ravel(), **{n: nodes[n].ravel() for n in nodes.dtype.names}})
+        spark.createDataFrame(table).coalesce(1).write.mode("overwrite").parquet(f"{path}/trees")
         self.codes.write.mode("overwrite").parquet(f"{path}/codes")
         meta = {
             "numeric": self.numeric,
             "categorical": self.categorical,
             "settings": asdict(self.cfg),
+            "base": self.trees.base,
+            "cuts": [c.tolist() for c in self.trees.cuts],
         }
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").text(
             f"{path}/meta"
@@ -76,68 +81,58 @@ class StockoutModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "StockoutModel":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        trees = GBTRegressionModel.load(f"{path}/trees")
-        codes = spark.read.parquet(f"{path}/codes")
         settings = {k: tuple(v) if isinstance(v, list) else v for k, v in meta["settings"].items()}
-        return cls(meta["numeric"], meta["categorical"], codes, trees, ModelConfig(**settings))
-
-
-def regressor(cfg: ModelConfig) -> GBTRegressor:
-    return GBTRegressor(
-        featuresCol="_features",
-        labelCol="_label",
-        predictionCol="pred",
-        lossType="squared",
-        maxIter=cfg.trees,
-        stepSize=cfg.learning_rate,
-        maxDepth=cfg.max_depth,
-        maxBins=cfg.max_bins,
-        minInstancesPerNode=cfg.min_instances_per_node,
-        featureSubsetStrategy=cfg.feature_fraction,
-        subsamplingRate=cfg.subsample,
-        seed=cfg.seed,
-        checkpointInterval=10,
-        cacheNodeIds=False,
-    )
+        cfg = ModelConfig(**settings)
+        table = spark.read.parquet(f"{path}/trees").toArrow().sort_by([("tree", "ascending"), ("node", "ascending")])
+        nodes = np.zeros((len(table) // len(new_tree(cfg.max_depth)), len(new_tree(cfg.max_depth))), new_tree(0).dtype)
+        for name in nodes.dtype.names:
+            nodes[name] = table[name].to_numpy().reshape(nodes.shape)
+        trees = Ensemble(meta["base"], [np.array(c, float) for c in meta["cuts"]], nodes)
+        return cls(meta["numeric"], meta["categorical"], spark.read.parquet(f"{path}/codes"), trees, cfg)
 
 
-def fit_model(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str = "days_to_oos") -> StockoutModel:
-    """Fit SKU codes and boosted trees on labelled training rows.
+def fit_models(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str = "days_to_oos",
+               model_col: str = "model") -> dict[int, StockoutModel]:
+    """One model for every value of ``model_col``, each fitted on its own labelled rows, all in one run.
 
-    The assembled training rows are persisted for the iterative fit and
-    released afterwards.
+    A SKU's code is its rank among the SKUs of all models; trees only compare codes, so
+    the SKUs of other models change no prediction.
     """
-    # Tree learning checkpoints its intermediate state every 10 trees.
-    checkpoint_root(train.sparkSession)
-    numeric, categorical = feature_columns(train.schema, cfg)
+    numeric, categorical = feature_columns(train.drop(model_col).schema, cfg)
     rows = train.filter(F.col(label).isNotNull())
-    codes = fit_sku_codes(rows, categorical[0]) if categorical else None
-    coded = rows
-    for c in categorical:
-        coded = apply_sku_codes(coded, codes, c)
-    data = assemble(coded, numeric, categorical, cfg, "_features").select(
-        "_features", F.col(label).cast(T.DoubleType()).alias("_label")
-    )
-    data = data.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        trees = regressor(cfg).fit(data)
-    finally:
-        data.unpersist()
-    return StockoutModel(numeric, categorical, codes, trees, cfg)
+    native = cfg.native_sku and bool(categorical)
+    sku = categorical[0] if categorical else None
+    codes = None
+    if sku and not native:
+        own = rows.select(F.col(model_col).alias("_model"), sku).distinct()
+        path = fresh_dir(train.sparkSession, "sku-codes")
+        lookup_join(own, fit_sku_codes(rows, sku), sku, "inner").write.parquet(path)
+        codes = train.sparkSession.read.parquet(path)
+        rows = apply_sku_codes(rows, codes.drop("_model").distinct(), sku)
+    ensembles, sides = fit_ensembles(rows.select(
+        F.col(model_col).cast("int").alias("model"), feature_array(numeric, [] if native else categorical).alias("x"),
+        F.col(label).alias("label"), (F.col(sku) if native else F.lit(None)).cast("long").alias("category")), cfg)
+    if native:
+        codes = sides.select(F.col("model").alias("_model"), F.col("category").alias(sku), "sides")
+    elif codes is None:
+        codes = sides.select(F.col("model").alias("_model"))
+    return {m: StockoutModel(numeric, categorical, codes.where(F.col("_model") == m).drop("_model"), trees, cfg)
+            for m, trees in sorted(ensembles.items())}
 
 
-def importance(model: StockoutModel, path: str) -> DataFrame:
-    """Total split gain and split count per feature, from the saved trees.
+def fit_model(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str = "days_to_oos") -> StockoutModel:
+    """One model of all labelled rows; a ``ValueError`` if there are none."""
+    models = fit_models(train.withColumn("model", F.lit(0)), cfg, label)
+    if not models:
+        raise ValueError("no labelled rows to fit a model on")
+    return models[0]
 
-    Reads the saved tree nodes as a table: an internal node's loss reduction
-    is its per-row impurity gain times the rows it split.
-    """
+
+def importance(model: StockoutModel, path: str) -> DataFrame:
+    """Total split gain and split count per feature, from the nodes of the saved trees."""
     spark = model.codes.sparkSession
-    nodes = spark.read.parquet(f"{path}/trees/data")
-    internal = nodes.select("nodeData.*").filter(F.col("leftChild") >= 0)
-    per_feature = internal.groupBy(F.col("split.featureIndex").alias("_idx")).agg(
-        F.sum(F.col("gain") * F.col("rawCount")).alias("_gain"), F.count(F.lit(1)).alias("_split")
-    )
+    per_feature = spark.read.parquet(f"{path}/trees").where("feature >= 0").groupBy("feature").agg(
+        F.sum("gain").alias("_gain"), F.count(F.lit(1)).alias("_split")).withColumnRenamed("feature", "_idx")
     names = spark.createDataFrame(list(enumerate(model.features)), "_idx int, feature string")
     joined = names.join(F.broadcast(per_feature), "_idx", "left")
     return joined.select(

@@ -1,7 +1,7 @@
 """The training job and the model queries built on it.
 
-``run_training`` cross-validates by SKU, fits the final model on all training
-rows, evaluates the hold-out, saves the model, writes the per-SKU hold-out
+``run_training`` fits the models of a cross-validation by SKU and the final one on
+all training rows together, evaluates the hold-out, saves the model, writes the per-SKU hold-out
 error table and appends a run record. The query functions below reuse one
 fitted model per data folder and process, since fitting is the expensive
 step.
@@ -10,15 +10,15 @@ step.
 from __future__ import annotations
 
 import datetime as dt
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depletion.config import ModelConfig
-from depletion.model.regressor import StockoutModel, fit_model, importance
+from depletion.model.boosting import predictions
+from depletion.model.features import encoded_name, feature_array, feature_columns
+from depletion.model.regressor import StockoutModel, fit_model, fit_models, importance
 from depletion.operators import folds as fold_rules
 from depletion.operators import metrics
 from depletion.operators.ranking import exact_quantiles
@@ -26,40 +26,44 @@ from depletion.plans.preprocess import prepared
 from depletion.plans.splits import training_period_of
 from depletion.session import fresh_dir, work_dir
 
-def cross_validate(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, label: str = "days_to_oos",
-                   parallelism: int = 5) -> DataFrame:
-    """Fit on k-1 folds, score the held-out fold, k times; one row per fold.
 
-    SKU codes are fitted inside each fold, so a validation SKU is always
-    unseen by its fold's model. Folds are fitted concurrently as separate
-    Spark jobs. ``baseline_mae`` is the MAE of predicting the other folds'
-    mean label.
+def fit_folds(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, label: str = "days_to_oos",
+              final: bool = False) -> tuple[DataFrame, StockoutModel | None]:
+    """Fit one model per fold on the rows of all other folds, and with ``final`` one on all rows, in one run.
+
+    Returns every labelled row with its ``fold``, ``pred`` from the model that has not seen its
+    fold, and ``base``, the mean label of the other folds. SKU and fold go together, so a row's SKU is
+    unknown to that model and scores as missing.
     """
-    data = train.join(assigned.select("itemsku", "fold"), "itemsku").persist(StorageLevel.MEMORY_AND_DISK)
-    fold_ids = sorted(r[0] for r in data.select("fold").distinct().collect())
-
-    def one(f: int):
-        fit_rows = data.filter(F.col("fold") != f).drop("fold")
-        val_rows = data.filter(F.col("fold") == f).drop("fold")
-        model = fit_model(fit_rows, cfg, label)
-        mean_label = fit_rows.agg(F.avg(F.col(label).cast(T.DoubleType()))).first()[0]
-        scored = model.transform(val_rows).withColumn("_base", F.lit(mean_label))
-        ev = scored.filter(F.col(label).isNotNull())
-        r = ev.agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count_distinct("itemsku").alias("skus"),
-            F.avg(metrics.abs_error(label, "pred")).alias("mae"),
-            F.avg(metrics.abs_error(label, "_base")).alias("baseline_mae"),
-        ).first()
-        return (f, r["rows"], r["skus"], r["mae"], r["baseline_mae"])
-
-    try:
-        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-            rows = list(pool.map(one, fold_ids))
-    finally:
-        data.unpersist()
-    schema = "fold int, rows bigint, skus bigint, mae double, baseline_mae double"
-    return train.sparkSession.createDataFrame(rows, schema)
+    spark = train.sparkSession
+    path = fresh_dir(spark, "folds")
+    train.where(F.col(label).isNotNull()).join(assigned.select("itemsku", "fold"), "itemsku").write.parquet(path)
+    data = spark.read.parquet(path)
+    folds = sorted(r[0] for r in data.select("fold").distinct().collect())
+    numbers = folds + ([-1] if final else [])
+    of_others = F.explode(F.filter(F.array(*[F.lit(n) for n in numbers]), lambda m: m != F.col("fold")))
+    models = fit_models(data.withColumn("model", of_others).drop("fold"), cfg, label) if folds else {}
+    numeric, categorical = feature_columns(train.schema, cfg)
+    x = feature_array(numeric, [] if cfg.native_sku else categorical)
+    unseen = data.withColumns({encoded_name(c): F.lit(None) for c in categorical})
+    scored = unseen.withColumn("pred", predictions(data, {m: s.trees for m, s in models.items()}, F.col("fold"), x))
+    means = spark.createDataFrame([(m, s.trees.base) for m, s in models.items()], "fold int, base double")
+    return scored.drop(*[encoded_name(c) for c in categorical]).join(F.broadcast(means), "fold"), models.get(-1)
+
+
+def fold_errors(scored: DataFrame, label: str = "days_to_oos") -> DataFrame:
+    """Rows, SKUs and errors of every fold; ``baseline_mae`` is that of predicting the other folds' mean label."""
+    return scored.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("itemsku").alias("skus"),
+        F.avg(metrics.abs_error(label, "pred")).alias("mae"),
+        F.avg(metrics.abs_error(label, "base")).alias("baseline_mae"),
+    )
+
+
+def cross_validate(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, label: str = "days_to_oos") -> DataFrame:
+    """Fit on k-1 folds, score the held-out fold, k times; one row per fold."""
+    return fold_errors(fit_folds(train, assigned, cfg, label)[0], label)
 
 
 def evaluate_holdout(scored: DataFrame, label: str = "days_to_oos", pred: str = "pred") -> DataFrame:
@@ -83,9 +87,10 @@ def run_training(spark: SparkSession, train_path: str, holdout_path: str, out_ro
     train = spark.read.parquet(train_path)
     hold = spark.read.parquet(holdout_path)
     assigned = fold_rules.balanced_folds(train.select("itemsku"), cfg.folds)
-    cv = cross_validate(train, assigned, cfg)
-    cv.write.mode("overwrite").parquet(f"{out_root}/cv_folds")
-    model = fit_model(train, cfg)
+    checked, model = fit_folds(train, assigned, cfg, final=True)
+    if model is None:
+        raise ValueError("no labelled rows to fit a model on")
+    fold_errors(checked).write.mode("overwrite").parquet(f"{out_root}/cv_folds")
     model.save(f"{out_root}/model")
     scored = model.transform(hold)
     evaluation = evaluate_holdout(scored)

@@ -88,9 +88,7 @@ def test_importance_laws(spark, model, scratch_dir):
     assert len(imp) == 30
     assert all(r.gain >= 0 for r in imp)
     assert all((r.split == 0) == (r.gain == 0) for r in imp)
-    total_nodes = model.trees.totalNumNodes
-    internal = (total_nodes - model.trees.getNumTrees) // 2
-    assert sum(r.split for r in imp) == internal
+    assert sum(r.split for r in imp) == (model.trees.trees["feature"] >= 0).sum() > 0
     top = top_features_of(importance(model, path), 5).collect()
     assert [r["rank"] for r in top] == [1, 2, 3, 4, 5]
     assert [r.gain for r in top] == sorted((r.gain for r in top), reverse=True)
