@@ -80,7 +80,6 @@ class Block:
         self.bins, self.label, self.fitted, self.category = bins, label, fitted, category
         self.categories = int(category.max()) + 1 if category is not None and len(category) else 0
         self.features = len(bins) + (category is not None)
-        self.slots = (bins + 256 * np.arange(len(bins))[:, None]).astype(np.int64)
         self.sides: list[np.ndarray] = []
         self.restart()
 
@@ -98,20 +97,18 @@ class Block:
 
     def histograms(self, level: int, chosen: np.ndarray) -> np.ndarray:
         """Rows and sums of residuals by (node of the level, chosen feature, bin)."""
-        width = 256 * len(chosen)
-        first = (1 << level) - 1
-        rows = np.flatnonzero(self.node >= first)
-        place = (self.node[rows] - first) * width
-        numeric = chosen[chosen < len(self.bins)]
-        shift = 256 * (np.arange(len(numeric)) - numeric)
-        keys = [(self.slots[numeric][:, rows] + shift[:, None] + place).ravel()]
-        if len(numeric) < len(chosen):
-            keys.append(self._category_bins()[0][rows] + 256 * len(numeric) + place)
-        keys = np.concatenate(keys)
-        weights = np.tile(self.residual[rows], len(chosen))
-        size = width << level
-        return np.stack([np.bincount(keys, minlength=size), np.bincount(keys, weights, size)]).reshape(
-            2, 1 << level, len(chosen), 256)
+        rows = np.flatnonzero(self.node >= (1 << level) - 1)
+        everywhere = len(rows) == len(self.node)
+        place = 256 * (self.node[rows] - (1 << level) + 1)
+        weights = self.residual[rows]
+        out = np.empty((2, 1 << level, len(chosen), 256))
+        # One feature at a time, so that keys and sums stay in the processor's cache.
+        for k, f in enumerate(chosen):
+            bins = self.bins[f] if f < len(self.bins) else self._category_bins()[0]
+            keys = place + (bins if everywhere else bins[rows])
+            out[0, :, k] = np.bincount(keys, minlength=256 << level).reshape(-1, 256)
+            out[1, :, k] = np.bincount(keys, weights, 256 << level).reshape(-1, 256)
+        return out
 
     def descend(self, tree: np.ndarray, sides: np.ndarray) -> None:
         """Move every row one level down, and note on which side of each category split every category goes."""
@@ -119,7 +116,7 @@ class Block:
         split, by_category = feature >= 0, feature == len(self.bins)
         if not split.any():
             return
-        bins = np.take_along_axis(self.bins, np.where(split & ~by_category, feature, 0)[None], 0)[0].astype(np.int64)
+        bins = self.bins[np.where(split & ~by_category, feature, 0), np.arange(len(feature))].astype(np.int64)
         if by_category.any():
             own, known = self._category_bins()
             bins = np.where(by_category, own, bins)
@@ -278,7 +275,7 @@ def fit_ensembles(rows: DataFrame, cfg: ModelConfig, block_rows: int = 1 << 17,
                 yield pa.RecordBatch.from_pylist([out], pa.schema([("model", pa.int32())] + [
                     (n, pa.binary()) for n in ("trees", "names", "sides")]))
 
-    alone = _written(blocks.where(F.col("model").isin(single)).repartition(max(1, len(single)), "model")
+    alone = _written(blocks.where(F.col("model").isin(single)).repartitionByRange(max(1, len(single)), "model")
                      .mapInArrow(grow, "model int, trees binary, names binary, sides binary"), "boosting")
     shape = (-1, (2 << cfg.max_depth) - 1)
     grown = {r.model: np.frombuffer(bytes(r.trees), _NODE).reshape(shape) for r in alone.select("model", "trees").collect()}

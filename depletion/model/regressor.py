@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,11 +53,8 @@ class StockoutModel:
 
     def transform(self, df: DataFrame, out: str = "pred") -> DataFrame:
         """Add the raw prediction (may be negative) to every input row."""
-        coded = apply_sku_codes(df, self.codes, self.categorical[0]) if self.categorical else df
-        native = self.cfg.native_sku
-        x = feature_array(self.numeric, [] if native else self.categorical)
-        pred = predictions(df, {0: self.trees}, F.lit(0), x, F.col("sides") if native else None)
-        return coded.withColumn(out, pred).drop("sides", *[encoded_name(c) for c in self.categorical])
+        own = ModelSet(self.numeric, self.categorical, self.codes.withColumn("_model", F.lit(0)), {0: self.trees}, self.cfg)
+        return own.transform(df, F.lit(0), out)
 
     def save(self, path: str) -> None:
         """Persist trees, SKU table and feature metadata under ``path``."""
@@ -91,8 +88,37 @@ class StockoutModel:
         return cls(meta["numeric"], meta["categorical"], spark.read.parquet(f"{path}/codes"), trees, cfg)
 
 
+@dataclass
+class ModelSet:
+    """Models that were fitted together. ``codes`` has their SKU tables, told apart by the column ``_model``."""
+
+    numeric: list[str]
+    categorical: list[str]
+    codes: DataFrame
+    trees: dict[int, Ensemble]
+    cfg: ModelConfig
+
+    def __getitem__(self, model: int) -> StockoutModel:
+        codes = self.codes.where(F.col("_model") == model).drop("_model")
+        return StockoutModel(self.numeric, self.categorical, codes, self.trees[model], self.cfg)
+
+    def transform(self, df: DataFrame, model: Column, out: str = "pred") -> DataFrame:
+        """Add each row's raw prediction by the model it names; NULL where there is no such model."""
+        native, encoded = self.cfg.native_sku, [encoded_name(c) for c in self.categorical]
+        rows = df.drop("sides", *encoded).withColumn("_model", model)
+        if self.categorical:
+            rows = lookup_join(rows, self.codes, ["_model", *self.categorical], "left")
+        x = feature_array(self.numeric, [] if native else self.categorical)
+        pred = predictions(df, self.trees, F.col("_model"), x, F.col("sides") if native else None)
+        return rows.withColumn(out, pred).select(*[c for c in df.columns if c != out], out)
+
+    def mean_label(self, model: Column) -> Column:
+        """The mean label of the rows that a model was fitted on."""
+        return F.element_at(F.create_map(*[F.lit(v) for m, t in self.trees.items() for v in (m, t.base)]), model)
+
+
 def fit_models(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str = "days_to_oos",
-               model_col: str = "model") -> dict[int, StockoutModel]:
+               model_col: str = "model") -> ModelSet:
     """One model for every value of ``model_col``, each fitted on its own labelled rows, all in one run.
 
     A SKU's code is its rank among the SKUs of all models; trees only compare codes, so
@@ -104,26 +130,23 @@ def fit_models(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str =
     sku = categorical[0] if categorical else None
     codes = None
     if sku and not native:
-        own = rows.select(F.col(model_col).alias("_model"), sku).distinct()
+        ranks = fit_sku_codes(rows, sku)
         path = fresh_dir(train.sparkSession, "sku-codes")
-        lookup_join(own, fit_sku_codes(rows, sku), sku, "inner").write.parquet(path)
+        lookup_join(rows.select(F.col(model_col).alias("_model"), sku).distinct(), ranks, sku, "inner").write.parquet(path)
         codes = train.sparkSession.read.parquet(path)
-        rows = apply_sku_codes(rows, codes.drop("_model").distinct(), sku)
+        rows = apply_sku_codes(rows, ranks, sku)
     ensembles, sides = fit_ensembles(rows.select(
         F.col(model_col).cast("int").alias("model"), feature_array(numeric, [] if native else categorical).alias("x"),
         F.col(label).alias("label"), (F.col(sku) if native else F.lit(None)).cast("long").alias("category")), cfg)
-    if native:
-        codes = sides.select(F.col("model").alias("_model"), F.col("category").alias(sku), "sides")
-    elif codes is None:
-        codes = sides.select(F.col("model").alias("_model"))
-    return {m: StockoutModel(numeric, categorical, codes.where(F.col("_model") == m).drop("_model"), trees, cfg)
-            for m, trees in sorted(ensembles.items())}
+    if codes is None:
+        codes = sides.select(F.col("model").alias("_model"), *([F.col("category").alias(sku), "sides"] if native else []))
+    return ModelSet(numeric, categorical, codes, ensembles, cfg)
 
 
 def fit_model(train: DataFrame, cfg: ModelConfig = ModelConfig(), label: str = "days_to_oos") -> StockoutModel:
     """One model of all labelled rows; a ``ValueError`` if there are none."""
     models = fit_models(train.withColumn("model", F.lit(0)), cfg, label)
-    if not models:
+    if not models.trees:
         raise ValueError("no labelled rows to fit a model on")
     return models[0]
 

@@ -77,6 +77,13 @@ def attach_stockout_date(panel: DataFrame, cfg: PanelConfig = DEFAULT, keys=None
     return panel.withColumn(cfg.oos_col, oos)
 
 
+def next_stockout_date(cfg: PanelConfig = DEFAULT, keys=None) -> Column:
+    """The series' first zero-balance day on or after each row's own day; NULL if there is none."""
+    ahead = Window.partitionBy(*_keys(cfg, keys)).orderBy(F.col(cfg.date_col).asc()).rangeBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    return F.min(F.when(is_zero(cfg.boh_col), F.col(cfg.date_col))).over(ahead)
+
+
 def add_days_to_oos(df: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
     """Label rows on or before the stock-out day with the days left."""
     return df.withColumn(cfg.label_col, days_until(cfg.date_col, cfg.oos_col))

@@ -93,3 +93,19 @@ def exact_quantiles(df: DataFrame, value: str, probs: dict[str, float],
         out.append((low + (position - F.floor(position)) * (high - low)).alias(alias))
     # Both sides are one-row aggregates; a constant key lines them up.
     return stats.join(neighbours, "_k").select("n", *extra, *out)
+
+
+def running_totals(df: DataFrame, groups: list[str], value: str, sums: list[str]) -> DataFrame:
+    """Replace each column of ``sums`` by its running total in order of ``value`` within its group.
+
+    A group is cut into ranges of values, however large it is: totals run inside a range, and
+    those of the group's earlier ranges are added. ``value`` is unique within a group.
+    """
+    placed = _in_ranges(df, [*[F.col(g).asc() for g in groups], F.col(value).asc()])
+    # One row per range, and one more for each group that begins inside a range.
+    parts = placed.groupBy("_part", *groups).agg(*[F.sum(s).alias(f"_{s}") for s in sums])
+    before = Window.partitionBy(*groups).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = parts.select("_part", *groups, *[F.coalesce(F.sum(f"_{s}").over(before), F.lit(0)).alias(f"_{s}") for s in sums])
+    inside = Window.partitionBy("_part", *groups).orderBy("_local")
+    running = placed.withColumns({s: F.sum(s).over(inside) for s in sums}).join(offsets, ["_part", *groups])
+    return running.select(*[(F.col(c) + F.col(f"_{c}")).alias(c) if c in sums else c for c in df.columns])

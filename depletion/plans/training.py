@@ -10,14 +10,13 @@ step.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depletion.config import ModelConfig
-from depletion.model.boosting import predictions
-from depletion.model.features import encoded_name, feature_array, feature_columns
 from depletion.model.regressor import StockoutModel, fit_model, fit_models, importance
 from depletion.operators import folds as fold_rules
 from depletion.operators import metrics
@@ -41,14 +40,12 @@ def fit_folds(train: DataFrame, assigned: DataFrame, cfg: ModelConfig, label: st
     data = spark.read.parquet(path)
     folds = sorted(r[0] for r in data.select("fold").distinct().collect())
     numbers = folds + ([-1] if final else [])
+    if not folds:
+        return data.withColumns({"pred": F.lit(None).cast("double"), "base": F.lit(None).cast("double")}), None
     of_others = F.explode(F.filter(F.array(*[F.lit(n) for n in numbers]), lambda m: m != F.col("fold")))
-    models = fit_models(data.withColumn("model", of_others).drop("fold"), cfg, label) if folds else {}
-    numeric, categorical = feature_columns(train.schema, cfg)
-    x = feature_array(numeric, [] if cfg.native_sku else categorical)
-    unseen = data.withColumns({encoded_name(c): F.lit(None) for c in categorical})
-    scored = unseen.withColumn("pred", predictions(data, {m: s.trees for m, s in models.items()}, F.col("fold"), x))
-    means = spark.createDataFrame([(m, s.trees.base) for m, s in models.items()], "fold int, base double")
-    return scored.drop(*[encoded_name(c) for c in categorical]).join(F.broadcast(means), "fold"), models.get(-1)
+    models = fit_models(data.withColumn("model", of_others).drop("fold"), cfg, label)
+    scored = models.transform(data, F.col("fold")).withColumn("base", models.mean_label(F.col("fold")))
+    return scored, models[-1] if final else None
 
 
 def fold_errors(scored: DataFrame, label: str = "days_to_oos") -> DataFrame:
@@ -156,6 +153,35 @@ def cross_validate_model(spark: SparkSession, data_dir: str, cfg: ModelConfig =
     return cross_validate(train, assigned, cfg)
 
 
+def fold_quality_by_store(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """Cross-validated error and bias of every store, from one out-of-fold prediction per training row.
+
+    Folds are grouped by SKU, so a store's effect shows as a bias that the fold averages hide.
+    """
+    train = spark.read.parquet(prepared(spark, data_dir).training)
+    scored, _ = fit_folds(train, fold_rules.balanced_folds(train.select("itemsku"), 5), cfg)
+    return scored.groupBy("storeid").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_distinct("itemsku").alias("skus"),
+        F.count_distinct("fold").cast("int").alias("folds"),
+        F.avg(metrics.abs_error("days_to_oos", "pred")).alias("mae"),
+        F.avg(F.col("pred") - F.col("days_to_oos")).alias("bias"),
+        F.avg(metrics.abs_error("days_to_oos", "base")).alias("baseline_mae"),
+    )
+
+
+def fit_native_sku_splits(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
+    """Fitted values of a model that splits on sets of SKUs, and those of the same rows with an unknown SKU.
+
+    Each split orders the SKUs that reach it by their mean residual and sends one end to each side.
+    """
+    model, _ = fitted(spark, data_dir, replace(cfg, native_sku=True))
+    train = spark.read.parquet(prepared(spark, data_dir).training)
+    seen = model.transform(train).withColumnRenamed("itemsku", "_sku").withColumn("itemsku", F.lit(None).cast("long"))
+    both = model.transform(seen, "pred_unseen")
+    return both.select(F.col("_sku").alias("itemsku"), "daydate", "days_to_oos", "pred", "pred_unseen")
+
+
 def predict_raw_days(spark: SparkSession, data_dir: str, cfg: ModelConfig = ModelConfig()) -> DataFrame:
     """Raw model predictions for every hold-out row."""
     model, _ = fitted(spark, data_dir, cfg)

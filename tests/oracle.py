@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-TABLES = ("inventory_daily", "sku_master", "store_master", "holiday_calendar")
+TABLES = ("inventory_daily", "sku_master", "store_master", "holiday_calendar", "inventory_months", "forecast_log")
 
 
 def data_dir(scale: str) -> str:
