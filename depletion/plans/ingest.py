@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depletion.config import DEFAULT, PanelConfig
-from depletion.session import work_dir
-from depletion.sources.extract import read_table
+from depletion.session import input_version, work_dir
+from depletion.sources.extract import read_table, table_path
 from depletion.sources.ledger import PanelLedger
 
 # Day number of rows without an extraction time, merged first.
@@ -44,8 +44,12 @@ def batch_rows(raw: DataFrame, day: dt.date | None, cfg: PanelConfig = DEFAULT)
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, root: str, cfg: PanelConfig = DEFAULT,
-               stop_after: int | None = None) -> PanelLedger:
-    """Merge every uncommitted extract batch in order; ``stop_after`` limits the batches merged."""
+               stop_after: int | None = None, compact_every: int = 25) -> PanelLedger:
+    """Merge every uncommitted extract batch in order; ``stop_after`` limits the batches merged.
+
+    After every ``compact_every`` batches the current table is written as a snapshot, so
+    that a read merges few batches however long the ledger runs.
+    """
     ledger = PanelLedger(spark, root, cfg)
     done = set(ledger.committed())
     merged = 0
@@ -56,14 +60,22 @@ def run_ingest(spark: SparkSession, raw: DataFrame, root: str, cfg: PanelConfig
             break
         ledger.merge(bid, batch_rows(raw, day, cfg))
         merged += 1
+        if merged % compact_every == 0:
+            ledger.compact()
     return ledger
 
 
 def ingest_inventory_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the extract batch by batch into the maintained panel and return it."""
+    """Merge the extract batch by batch into the maintained panel and return it.
+
+    The ledger lives on between calls. Where the table no longer holds batches that were merged from it, it is
+    another table, which gets a ledger of its own.
+    """
+    raw = read_table(spark, data_dir, "inventory_daily")
     root = work_dir(spark, "panel-ledger", data_dir)
-    ledger = run_ingest(spark, read_table(spark, data_dir, "inventory_daily"), root)
-    return ledger.current()
+    if set(PanelLedger(spark, root).committed()) - set(deliveries(raw)):
+        root = work_dir(spark, "panel-ledger", data_dir, input_version(spark, table_path(data_dir, "inventory_daily")))
+    return run_ingest(spark, raw, root).current()
 
 
 def _ingest_sql() -> str:

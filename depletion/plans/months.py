@@ -14,6 +14,7 @@ from depletion.functions.columns import nan_to_null
 from depletion.model.regressor import fit_models
 from depletion.operators import cleaning, features, labels, metrics
 from depletion.session import fresh_dir
+from depletion.sources.continuous import ContinuousPanel
 from depletion.sources.extract import read_table
 
 _SERIES = ("itemsku", "month")
@@ -35,6 +36,27 @@ MONTHS_PANEL_CTE = """months AS (SELECT * REPLACE (CASE WHEN NOT isnan(DailyBOH)
 FROM inventory_months QUALIFY row_number() OVER (PARTITION BY itemsku, daydate ORDER BY extracted_at DESC) = 1)"""
 
 
+def build_continuous_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Join the monthly extracts, in the order of their delivery, into one panel with next-stock-out labels."""
+    raw = read_table(spark, data_dir, "inventory_months")
+    panel = ContinuousPanel(spark, fresh_dir(spark, "continuous-panel"))
+    delivered = F.trunc("extracted_at", "month")
+    for month in [r[0] for r in raw.select(delivered.alias("m")).distinct().orderBy("m").collect()]:
+        panel.add(raw.where(delivered.eqNullSafe(F.lit(month))))
+    return panel.read()
+
+
+BUILD_CONTINUOUS_PANEL_SQL = f"""WITH {MONTHS_PANEL_CTE},
+n AS (SELECT *, min(CASE WHEN DailyBOH = 0 THEN daydate END) OVER
+             (PARTITION BY itemsku ORDER BY daydate ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS next_oos FROM months)
+SELECT itemsku, daydate, DailyBOH, next_oos AS next_oos_date,
+       CAST(date_diff('day', daydate, next_oos) AS INTEGER) AS days_to_next_oos,
+       avg(DailyBOH) OVER w3 AS boh_mean_3, coalesce(stddev_samp(DailyBOH) OVER w3, 0) AS boh_std_3,
+       avg(DailyBOH) OVER w7 AS boh_mean_7, coalesce(stddev_samp(DailyBOH) OVER w7, 0) AS boh_std_7
+FROM n WINDOW w3 AS (PARTITION BY itemsku ORDER BY daydate ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+              w7 AS (PARTITION BY itemsku ORDER BY daydate ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)"""
+
+
 def preprocess_months(panel: DataFrame, calendar: DataFrame, out_root: str, cfg: PanelConfig = DEFAULT,
                       holdout_days: int = 5) -> DataFrame:
     """Write the splits and the always-zero registry of every month in ``panel``; one summary row per month.

@@ -6,7 +6,8 @@ import os
 from pyspark.sql import functions as F
 
 from depletion.operators import cleaning
-from depletion.plans.ingest import batch_rows, deliveries, run_ingest
+from depletion.plans import streams
+from depletion.plans.ingest import batch_rows, deliveries, ingest_inventory_extract, run_ingest
 from depletion.plans.panel import DEDUPE_SKU_DAYS_SQL, FIRST_STOCKOUT_DATE_SQL, QUARANTINED_ROWS_SQL
 from depletion.sources.extract import read_table
 from depletion.streaming import jobs
@@ -66,3 +67,22 @@ def test_stream_restart_from_checkpoint(spark, data_root, scratch_dir):
     final = jobs.stream_first_stockout_alerts(spark, landing, root)
     sql = FIRST_STOCKOUT_DATE_SQL.replace("SELECT itemsku, oos_date FROM fz", "SELECT itemsku, oos_date FROM fz WHERE oos_date IS NOT NULL")
     assert not compare(final, sql, data)
+
+
+def test_replaced_table_gets_its_own_ledger(spark, data_root, scratch_dir):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "inventory_daily")
+    path = f"{scratch_dir}/inventory_daily.parquet"
+    raw.write.parquet(path)
+    assert not compare(ingest_inventory_extract(spark, scratch_dir), DEDUPE_SKU_DAYS_SQL, os.path.join(data_root, "sf0.001"))
+    half = raw.where("itemsku % 2 = 0 OR itemsku IS NULL")
+    half.write.mode("overwrite").parquet(path)
+    want = cleaning.clean_panel(half)
+    got = ingest_inventory_extract(spark, scratch_dir)
+    assert got.count() == want.count() > 0 and got.exceptAll(want).isEmpty()
+
+
+def test_streams_over_an_empty_table(spark, data_root, scratch_dir):
+    raw = read_table(spark, os.path.join(data_root, "sf0.001"), "inventory_daily")
+    raw.limit(0).write.parquet(f"{scratch_dir}/inventory_daily.parquet")
+    for query in (streams.stream_first_stockout, streams.stream_store_daily_zero_counts, streams.stream_always_zero_watch):
+        assert query(spark, scratch_dir).collect() == []
