@@ -8,6 +8,7 @@ documents, or the lengths of all of them, without reading the rest.
 
 from __future__ import annotations
 
+import os
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -23,6 +24,7 @@ from depletion.llm.pretokens import split_block
 from depletion.llm.storage import arrow_rows
 from depletion.llm.textbytes import NumberTable, prefix_hash, ragged, range_hash, text_buffer, word_blocks
 
+_BLOCK = 1 << 19  # bytes of text worked on at once
 _LOCAL_BITS = 33  # of monotonically_increasing_id: the row's place within its partition
 _OPTIONS = {
     "compression": "zstd",
@@ -57,12 +59,19 @@ class WordEncoder:
         self.ids.extend(chain.from_iterable(ids))
         return range(first, len(self.ends) - 1)
 
+    def _stored(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of stored texts, one after the other, and how many each has."""
+        stops = np.frombuffer(self.ends, np.int64)
+        size = stops[number + 1] - stops[number]
+        ids = np.frombuffer(self.ids, np.int32) if len(self.ids) else np.zeros(0, np.int32)
+        return ids[ragged(stops[number], size)], size
+
     def encode(self, texts: pa.Array, end_id: int | None = None) -> pa.Array:
         """The ids of each text, followed by ``end_id`` if given."""
         data, offsets = text_buffer(texts)
         parts, owners = [], []
-        for block, bounds, owner in word_blocks(data, offsets):
-            if 10 * self.known.size > 9 * self.cache_words:
+        for block, bounds, owner in word_blocks(data, offsets, _BLOCK):
+            if 10 * self.known.size > 9 * self.cache_words or len(self.ids) > 8 * self.cache_words:
                 self.forget()
             low, starts, ends, hard = split_block(block, bounds)
             keys, where, back = np.unique(range_hash(prefix_hash(low), starts, ends),
@@ -70,19 +79,23 @@ class WordEncoder:
             number = self.known.find(keys)
             new = np.flatnonzero(number < 0)
             text = low.tobytes()
+            kept = len(self.ends)
             number[new] = self._learn([text[a:b].decode() for a, b in zip(starts[where[new]].tolist(), ends[where[new]].tolist())])
             if self.known.size + len(new) <= self.cache_words:
                 self.known.add(keys[new], number[new])
+                kept = len(self.ends)
             number = number[back]
             if len(hard):
                 whole = self._learn([block[bounds[k]:bounds[k + 1]].tobytes().decode() for k in hard])
                 order = np.argsort(np.append(starts, bounds[hard]), kind="stable")
                 starts, number = np.append(starts, bounds[hard])[order], np.append(number, whole)[order]
-            stops = np.array(self.ends)
-            size = stops[number + 1] - stops[number]
-            parts.append(np.array(self.ids)[ragged(stops[number], size)])
             piece = np.searchsorted(bounds, starts, "right") - 1
+            ids, size = self._stored(number)
+            parts.append(ids)
             owners.append((owner, np.bincount(piece, size, len(owner)).astype(np.int64)))
+            # Whole texts, and words for which there is no room, do not stay in the store.
+            del self.ends[kept:]
+            del self.ids[self.ends[-1]:]
         count = np.zeros(len(texts), np.int64)
         for owner, n in owners:
             np.add.at(count, owner, n)
@@ -99,6 +112,8 @@ _encoders: dict[int, WordEncoder] = {}
 
 def _encoder(tokenizer_json: str) -> WordEncoder:
     """One encoder per tokenizer and Python worker, kept between tasks."""
+    # Each task has one core; threads of the library would only take memory.
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
     key = hash(tokenizer_json)
     if key not in _encoders:
         _encoders.clear()

@@ -20,7 +20,7 @@ from depletion.llm.repeats import anchored_segments, without_repeats
 from depletion.llm.simhash import near_duplicates, near_links, simhash
 from depletion.llm.components import connected_components
 from depletion.llm.token_counts import with_token_counts
-from depletion.llm.token_files import read_token_files, token_index, write_token_files
+from depletion.llm.token_files import WordEncoder, read_token_files, token_index, write_token_files
 from depletion.llm.textbytes import BLOCK_BYTES
 from depletion.llm.toxicity import CompressionModel, fit_toxicity, with_toxicity
 from depletion.llm.vector_search import top_k
@@ -47,6 +47,19 @@ def docs(spark, texts):
     return spark.createDataFrame(rows, SCHEMA)
 
 
+def test_token_encoder_remembers_words_only():
+    with open(queries.tokenizer_path(), encoding="utf-8") as f:
+        encoder = WordEncoder(f.read(), cache_words=2000)
+    rng = random.Random(8)
+    cyrillic = ["".join(rng.choice("абвгдежзик ") for _ in range(3000)) for _ in range(60)]
+    plain = [sentence(rng, 500) + " " + "".join(rng.choice("abcdefgh ") for _ in range(4000)) for _ in range(60)]
+    for texts in (cyrillic, plain, cyrillic[::-1] + plain):
+        want = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.encode(pa.array(texts)).to_pylist() == want
+        # Whole texts leave nothing behind, and words no more than there is room for.
+        assert len(encoder.ends) <= 2001 and len(encoder.ids) == encoder.ends[-1] <= 40_000
+
+
 def test_token_counts_and_files_match_the_library(spark, docs, texts, scratch_dir):
     ids = [e.ids for e in Tokenizer.from_file(queries.tokenizer_path()).encode_batch(
         [t or "" for t in texts], add_special_tokens=False)]
