@@ -21,10 +21,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from depletion.config import DEFAULT, PanelConfig
+from depletion.config import DEFAULT, ModelConfig, PanelConfig
+from depletion.model.features import feature_columns
 from depletion.operators import cleaning, features, splits
 from depletion.session import fresh_dir, input_version, work_dir
 from depletion.sources.extract import read_table, table_path
+from depletion.sources.headed_csv import read_headed_csv, with_found_types
 from depletion.sources.splits_io import write_splits
 
 
@@ -122,6 +124,26 @@ def run_preprocess(spark: SparkSession, raw: DataFrame, out_root: str, cfg: Pane
     return spark.read.parquet(out.summary)
 
 
+def preprocess_csv(spark: SparkSession, path: str, out_root: str, cfg: PanelConfig = DEFAULT,
+                   model: ModelConfig = ModelConfig()) -> DataFrame:
+    """Preprocess headed CSV files with any further columns; one row per feature of the training table.
+
+    Only the SKU, the day and the balance are known by name. Every other numeric column becomes a
+    feature; text columns stay in the written tables. Without an extraction time, repeated SKU-days
+    resolve by their values.
+    """
+    raw = with_found_types(read_headed_csv(spark, path))
+    if cfg.extracted_col not in raw.columns:
+        raw = raw.withColumn(cfg.extracted_col, F.lit(None).cast("timestamp_ntz"))
+    run_preprocess(spark, raw, out_root, cfg)
+    train = spark.read.parquet(PreprocessOutputs(out_root).training)
+    numeric, categorical = feature_columns(train.schema, model)
+    known = [F.struct(F.lit(c).alias("feature"), F.lit("categorical" if c in categorical else "numeric").alias("kind"),
+                      F.count(c).alias("filled"), (F.lit(None) if c in categorical else F.avg(c)).cast("double").alias("mean"))
+             for c in numeric + categorical]
+    return train.agg(F.array(*known).alias("f")).select(F.inline("f"))
+
+
 # Output folders of the preprocessing runs completed in this process.
 _DONE: set[str] = set()
 
