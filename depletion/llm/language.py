@@ -19,6 +19,7 @@ from depletion.llm.samples import labelled_sample
 from depletion.llm.textbytes import text_buffer, word_blocks
 
 PLACES = 4096
+_PREDICTION = pa.struct([("lang", pa.string()), ("score", pa.float64()), ("rejected", pa.bool_())])
 _LOWER = np.arange(256, dtype=np.int64)
 _LOWER[65:91] += 32
 
@@ -72,7 +73,12 @@ class Centroids:
         return cls(idf.astype(np.float32), np.concatenate(centers).astype(np.float32),
                    np.array(names, object), np.array(limits))
 
-    def predict(self, texts: pa.Array) -> pa.Array:
+    def predict(self, texts: pa.Array, rows: int = 1000) -> pa.Array:
+        """Language, score and rejection of each text; counts are held for ``rows`` texts at once."""
+        if len(texts) > rows:
+            return pa.concat_arrays([self.predict(texts[k:k + rows], rows) for k in range(0, len(texts), rows)])
+        if not len(self.langs):
+            return pa.array([{"lang": "und", "score": 0.0, "rejected": True}] * len(texts), _PREDICTION)
         close = np.clip(_unit(np.log1p(ngram_counts(texts)) * self.idf) @ self.centers.T, 0, 1)
         best = close.argmax(axis=1)
         score = close[np.arange(len(close)), best].astype(np.float64)
@@ -83,7 +89,10 @@ class Centroids:
 
 def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
                   rows_per_language: int = 500) -> Centroids:
-    """Fit centroids on about ``rows_per_language`` rows of each language of the labelled table."""
+    """Fit centroids on about ``rows_per_language`` rows of each language of the labelled table.
+
+    Without any labelled text the model knows no language and calls every text ``und``.
+    """
     @F.arrow_udf("array<float>")
     def vector(texts: pa.Array) -> pa.Array:
         counts = ngram_counts(texts)
@@ -94,7 +103,7 @@ def fit_languages(labelled: DataFrame, text_col: str = "text", lang_col: str = "
     sample = labelled_sample(usable, lang_col, id_col, rows_per_language)
     rows = sample.select(F.col(lang_col).alias("lang"), F.col(id_col).alias("id"), vector(text_col).alias("counts")).toArrow()
     if not len(rows):
-        raise ValueError("no labelled text with a letter to learn from")
+        return Centroids(np.ones(PLACES, np.float32), np.zeros((0, PLACES), np.float32), np.zeros(0, object), np.zeros(0))
     rows = rows.sort_by("id").combine_chunks()
     counts = np.concatenate([c.flatten().to_numpy() for c in rows["counts"].chunks]).reshape(-1, PLACES)
     return Centroids.fit(counts, np.array(rows["lang"].to_pylist(), object))

@@ -98,12 +98,11 @@ def with_copies(docs: DataFrame, size_col: str = "size", source_col: str = "sour
         "_source", "_id", "_size", "_class", "_group", "_before", "_place", "_offset")
 
 
-def mix(docs: DataFrame, **options) -> DataFrame:
-    """The mixed corpus: each row as often as it is taken, with its own columns."""
-    columns = docs.columns
-    sized = docs.withColumn("_words", word_count("text"))
-    taken = with_copies(sized, size_col="_words", **options).where(F.col("copies") > 0)
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(*columns)
+def mix(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", **options) -> DataFrame:
+    """The mixed corpus: each row as often as it is taken, with its own columns, whatever their names."""
+    sized = docs.select(F.struct("*").alias("_doc"), id_col, source_col, word_count("text").alias("_words"))
+    taken = with_copies(sized, size_col="_words", id_col=id_col, source_col=source_col, **options).where(F.col("copies") > 0)
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("_doc.*")
 
 
 def _join(left: DataFrame, right: DataFrame, on: list[str], source: str = "source") -> DataFrame:

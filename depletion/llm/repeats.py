@@ -216,7 +216,10 @@ def repeated_spans(docs: DataFrame, length: int = 400, text_col: str = "text") -
 
 
 def without_repeats(docs: DataFrame, length: int = 400, text_col: str = "text") -> DataFrame:
-    """Add n_bytes, n_removed, n_spans, kept (the remaining bytes) and kept_sha256."""
+    """Add n_bytes, n_removed, n_spans, kept (the remaining bytes) and kept_sha256.
+
+    New columns replace existing ones of the same name.
+    """
     @F.arrow_udf("struct<n_removed:long,n_spans:long,kept:binary,kept_sha256:string>")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         data, offsets = text_buffer(texts)
@@ -235,6 +238,7 @@ def without_repeats(docs: DataFrame, length: int = 400, text_col: str = "text")
         return pa.array(rows, pa.struct([("n_removed", pa.int64()), ("n_spans", pa.int64()),
                                          ("kept", pa.binary()), ("kept_sha256", pa.string())]))
 
+    docs = docs.drop("n_removed", "n_spans", "kept", "kept_sha256", "spans")
     found = repeated_spans(docs, length, text_col).withColumn("_cut", cut(F.col(text_col), F.col("spans")))
     return found.withColumn("n_bytes", F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long")).select(
         "*", "_cut.*").drop("_cut", "spans")
