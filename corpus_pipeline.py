@@ -19,10 +19,15 @@ from depletion.llm.toxicity import fit_toxicity, with_toxicity
 from depletion.session import fresh_dir
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Texts beside their whole documents, so that new columns replace none of the documents' own."""
+    return docs.select(F.struct("*").alias("_doc"), "text")
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the classifier does not hold for toxic."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return with_toxicity(docs, model).where(F.col("predicted") == 0).select(*docs.columns)
+    return with_toxicity(_rows(docs), model).where(F.col("predicted") == 0).select("_doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +39,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents of which benchmark passages make up less than a twentieth."""
-    found = find_benchmark_text(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.where(~F.col("contaminated")).select(*docs.columns)
+    found = find_benchmark_text(_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.where(~F.col("contaminated")).select("_doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
