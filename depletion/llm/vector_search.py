@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _HITS = "array<struct<query_id:long,vec_id:long,score:long>>"
-LEVELS = (2, 8)
+LEVELS = (2, 8, 32)
 
 
 def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
@@ -24,6 +24,29 @@ def segment_statistics(x: np.ndarray, segments: int) -> np.ndarray:
                     + [p.std(axis=1) * s for p, s in zip(parts, scale)], axis=1)
 
 
+def survivors(q: np.ndarray, x: np.ndarray, alive: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the pairs in ``alive`` may be among a query's k best, and a score that those k reach."""
+    # Rounding of the bounds never drops a vector.
+    slack = 1e-6 + 1e-9 * np.linalg.norm(q, axis=1, keepdims=True) * np.linalg.norm(x, axis=1).max()
+    least = np.full((len(q), 1), -np.inf)
+    for level in LEVELS:
+        left = np.flatnonzero(alive.any(axis=0))
+        a, b = segment_statistics(q, level), segment_statistics(x[left], level)
+        half = a.shape[1] // 2
+        # The means alone estimate the score, the deviations add what may be missing.
+        likely = np.where(alive[:, left], a[:, :half] @ b[:, :half].T, -np.inf)
+        bound = likely + a[:, half:] @ b[:, half:].T
+        if len(left) > k:
+            # The k-th score among the most promising vectors is a score to beat.
+            tried = min(8 * k, len(left))
+            seed = left[np.argpartition(-likely, tried - 1, axis=1)[:, :tried]]
+            scores = np.where(np.take_along_axis(alive, seed, 1), np.einsum("qd,qkd->qk", q, x[seed]), -np.inf)
+            least = np.maximum(least, np.partition(scores, tried - k, axis=1)[:, tried - k, None])
+        alive = alive.copy()
+        alive[:, left] &= bound >= least - slack
+    return alive, least - slack
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                  k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(query ids, vector ids, scores) of the k best of the block for each query, ties to smaller ids."""
@@ -31,24 +54,12 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, ve
         return _best(query_ids, ids, np.zeros((len(query_ids), len(ids)), np.int64), query_ids[:, None] != ids, k)
     q, x = queries.astype(np.float64), vectors.astype(np.float64)
     exact = max(np.abs(q).max(), 1) * max(np.abs(x).max(), 1) * q.shape[1] < 2.0**53
-    # Rounding of the bounds never drops a vector.
-    slack = 1e-6 + 1e-9 * np.linalg.norm(q, axis=1, keepdims=True) * np.linalg.norm(x, axis=1).max()
-    alive = query_ids[:, None] != ids
-    bound = np.where(alive, segment_statistics(q, LEVELS[0]) @ segment_statistics(x, LEVELS[0]).T, -np.inf)
-    least = np.full((len(q), 1), -np.inf)
-    if len(ids) > k:
-        # The k-th score among the most promising vectors is a score to beat.
-        seed = np.argpartition(-bound, k - 1, axis=1)[:, :k]
-        scores = np.where(np.take_along_axis(alive, seed, 1), np.einsum("qd,qkd->qk", q, x[seed]), -np.inf)
-        least = scores.min(axis=1, keepdims=True)
-    alive &= bound >= least - slack
-    for level in LEVELS[1:]:
-        left = np.flatnonzero(alive.any(axis=0))
-        finer = segment_statistics(q, level) @ segment_statistics(x[left], level).T
-        alive[:, left] &= finer >= least - slack
-    left = np.flatnonzero(alive.any(axis=0))
-    score = (q @ x[left].T).round().astype(np.int64) if exact else queries @ vectors[left].T
-    return _best(query_ids, ids[left], score, alive[:, left] & (score >= least - slack), k)
+    alive, least = survivors(q, x, query_ids[:, None] != ids, k)
+    score = np.zeros(alive.shape, np.int64)
+    for i, row in enumerate(alive):
+        left = np.flatnonzero(row)
+        score[i, left] = (x[left] @ q[i]).round() if exact else vectors[left] @ queries[i]
+    return _best(query_ids, ids, score, alive & (score >= least), k)
 
 
 def _best(query_ids: np.ndarray, ids: np.ndarray, score: np.ndarray, alive: np.ndarray,
