@@ -9,7 +9,7 @@ calibrated for its length; the number of toxic windows gives the document's scor
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from depletion.llm.samples import labelled_sample
 from depletion.llm.storage import stored
-from depletion.llm.textbytes import text_buffer, word_blocks
+from depletion.llm.textbytes import NumberTable, text_buffer, word_blocks
 from depletion.llm.words import Words
 
 # Both dictionaries end with this run, and every window carries it, so that zstandard
@@ -65,7 +65,7 @@ class CompressionModel:
     ordinary: bytes
     limits: np.ndarray
     scores: np.ndarray
-    _known: dict = field(default_factory=dict)
+    _known: NumberTable | None = None
     _pair: tuple | None = None
 
     @classmethod
@@ -106,7 +106,7 @@ class CompressionModel:
         top = np.minimum(hits, 3)
         model.scores = np.array([(labels[top == k].sum() + rate) / ((top == k).sum() + 1) for k in range(4)])
         model.scores = np.maximum.accumulate(model.scores)
-        model._known, model._pair = {}, None
+        model._known, model._pair = None, None
         return model
 
     def savings(self, words: list[bytes]) -> np.ndarray:
@@ -134,14 +134,15 @@ class CompressionModel:
         for block, bounds, owner in word_blocks(data, offsets):
             w = Words(block, bounds)
             values, where, back = np.unique(w.values, return_index=True, return_inverse=True)
-            if len(self._known) > _CACHE_WORDS:
-                self._known.clear()
-            values = values.tolist()
-            new = [i for i, v in enumerate(values) if v not in self._known]
+            if self._known is None or self._known.size + len(values) > _CACHE_WORDS:
+                self._known = NumberTable(2 * _CACHE_WORDS + 1)
+            known = self._known.find(values)
+            new = np.flatnonzero(known < 0)
             text = w.text.tobytes()
-            words = [text[w.starts[i]:w.ends[i]] for i in where[new]]
-            self._known.update(zip([values[i] for i in new], self.toxic_words(words).tolist()))
-            toxic = np.array([self._known[v] for v in values], bool)[back]
+            known[new] = self.toxic_words([text[w.starts[i]:w.ends[i]] for i in where[new]])
+            if len(values) <= _CACHE_WORDS:
+                self._known.add(values[new], known[new])
+            toxic = known[back] > 0
             found.append(np.unique(np.stack([owner[w.owner[toxic]].view(np.uint64), w.values[toxic]]), axis=1))
         # Each distinct word of a text counts once, in however many pieces it stands.
         pairs = np.unique(np.concatenate(found, axis=1), axis=1)[0].view(np.int64)
