@@ -40,7 +40,7 @@ class WordEncoder:
     The ids of at most ``cache_words`` pre-tokens are remembered.
     """
 
-    def __init__(self, tokenizer_json: str, cache_words: int = 1_000_000):
+    def __init__(self, tokenizer_json: str, cache_words: int = 400_000):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()

@@ -26,7 +26,8 @@ from depletion.llm.words import Words
 # compresses short windows too instead of storing them.
 _TAIL = bytes(range(128, 168))
 _LONGEST = 64
-_CACHE_WORDS = 1_000_000
+_CACHE_WORDS = 250_000
+_BLOCK = 1 << 18  # bytes of text worked on at once
 
 
 def _word_list(texts: list[str | None]) -> list[list[bytes]]:
@@ -131,7 +132,7 @@ class CompressionModel:
     def score(self, texts: pa.Array) -> np.ndarray:
         data, offsets = text_buffer(texts)
         found = [np.zeros((2, 0), np.uint64)]
-        for block, bounds, owner in word_blocks(data, offsets):
+        for block, bounds, owner in word_blocks(data, offsets, _BLOCK):
             w = Words(block, bounds)
             values, where, back = np.unique(w.values, return_index=True, return_inverse=True)
             if self._known is None or self._known.size + len(values) > _CACHE_WORDS:
