@@ -80,6 +80,64 @@ SELECT CAST(date_trunc('week', daydate) AS DATE) AS week_start, count(*) AS fore
 FROM r GROUP BY 1"""
 
 
+def concordance(forecasts: DataFrame, group: str) -> DataFrame:
+    """How often of two forecasts for one day the SKU that ran out first was forecast to do so.
+
+    Needs ``daydate``, ``pred_days_to_oos``, ``realised_days`` (NULL if the SKU did not run out) and ``seen_days``, the
+    days until its last known row. Two forecasts are compared if one SKU ran out while the other still lasted.
+
+    No pairs are built. Equal forecasts are counted first. A larger prediction differs from a smaller one first in
+    one bit, which it has and the other lacks; so for each bit, among equal higher bits, the forecasts with
+    the bit that lasted longer are a running total over those without it.
+    """
+    # Twice the days, and one more for SKUs that lasted at least until then.
+    lasted = F.coalesce(2 * F.col("realised_days"), 2 * F.col("seen_days") + 1)
+    cells = forecasts.where(lasted.isNotNull()).groupBy(
+        group, "daydate", (F.col("pred_days_to_oos").cast("long") + (1 << 31)).alias("_p"), lasted.alias("_lasted")).agg(
+        F.count(F.lit(1)).alias("_n"))
+    p, none = F.col("_p"), F.lit(0).cast("long")
+    ended = F.when(F.col("_lasted") % 2 == 0, F.col("_n")).otherwise(none)
+
+    def view(kind: str, bit: int, shared, first, longer):
+        return F.struct(F.lit(kind).alias("_kind"), F.lit(bit).alias("_bit"), shared.alias("_shared"),
+                        first.alias("_first"), longer.alias("_longer"))
+
+    views = [view("pairs", 0, none, ended, F.col("_n")), view("tied", 0, p, ended, F.col("_n"))]
+    for bit in range(32):
+        has = F.shiftright(p, bit) % 2 == 1
+        views.append(view("in_order", bit, F.shiftright(p, bit + 1), F.when(has, none).otherwise(ended),
+                          F.when(has, F.col("_n")).otherwise(none)))
+    keys = [group, "daydate", "_kind", "_bit", "_shared"]
+    rows = cells.select(group, "daydate", "_lasted", F.explode(F.array(*views)).alias("_v")).select(
+        group, "daydate", "_lasted", "_v.*").where("_first > 0 OR _longer > 0")
+    sums = rows.groupBy(*keys, "_lasted").agg(F.sum("_first").alias("_first"), F.sum("_longer").alias("_longer"))
+    after = Window.partitionBy(*keys).orderBy(F.desc("_lasted")).rowsBetween(Window.unboundedPreceding, -1)
+    found = sums.withColumn("_pairs", F.col("_first") * F.coalesce(F.sum("_longer").over(after), none))
+    names = ("pairs", "in_order", "tied")
+    totals = found.groupBy(group).agg(*[F.sum(F.when(F.col("_kind") == k, F.col("_pairs"))).alias(k) for k in names])
+    counted = forecasts.groupBy(group).agg(F.count(F.lit(1)).alias("forecasts")).join(totals, group, "left")
+    return counted.select(group, "forecasts", *[F.coalesce(k, none).alias(k) for k in names]).withColumn(
+        "concordance", F.try_divide(F.col("in_order") + F.col("tied") / 2, F.col("pairs")))
+
+
+def forecast_ranking_by_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether written forecasts put each store's SKUs in the order in which they ran out."""
+    last = read_table(spark, data_dir, "inventory_months").groupBy("itemsku").agg(F.max("daydate").alias("_last"))
+    rows = _outcomes(spark, data_dir).join(last, "itemsku", "left").withColumn("seen_days", F.datediff("_last", "daydate"))
+    return concordance(rows, "storeid")
+
+
+FORECAST_RANKING_BY_STORE_SQL = f"""WITH {_OUTCOMES_CTE},
+l AS (SELECT o.*, (SELECT max(m.daydate) FROM months m WHERE m.itemsku = o.itemsku) AS last_day FROM o),
+p AS (SELECT a.storeid, count(*) AS pairs, count(*) FILTER (WHERE a.pred_days_to_oos < b.pred_days_to_oos) AS in_order,
+             count(*) FILTER (WHERE a.pred_days_to_oos = b.pred_days_to_oos) AS tied
+      FROM l a JOIN l b ON a.storeid = b.storeid AND a.daydate = b.daydate AND a.itemsku <> b.itemsku
+           AND (b.next_oos > a.next_oos OR (b.next_oos IS NULL AND b.last_day >= a.next_oos)) GROUP BY a.storeid),
+c AS (SELECT storeid, count(*) AS forecasts FROM l GROUP BY storeid)
+SELECT storeid, forecasts, coalesce(pairs, 0) AS pairs, coalesce(in_order, 0) AS in_order, coalesce(tied, 0) AS tied,
+       (in_order + tied / 2) / pairs AS concordance FROM c LEFT JOIN p USING (storeid)"""
+
+
 def replenishment_priorities(spark: SparkSession, data_dir: str) -> DataFrame:
     """SKUs of each store by how soon the newest forecasts expect them to run out; equal dates share a priority.
 
