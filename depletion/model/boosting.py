@@ -48,6 +48,13 @@ class Ensemble:
         x = np.where(np.isnan(x), -np.inf, x)
         return np.stack([np.searchsorted(c, x[:, k]) for k, c in enumerate(self.cuts)]).astype(np.uint8)
 
+    def ways(self, sides: list[bytes | None] | None, rows: int) -> np.ndarray | None:
+        """For each row, one bit per inner node: where its category goes. None without splits on a category."""
+        if not (self.trees["feature"] == len(self.cuts)).any():
+            return None
+        usual = np.packbits(self.trees["right"][:, :self.trees.shape[1] // 2].ravel() > 0).tobytes()
+        return np.frombuffer(b"".join(s or usual for s in (sides or [None] * rows)), np.uint8).reshape(rows, -1)
+
     def predict(self, x: np.ndarray, sides: list[bytes | None] | None = None) -> np.ndarray:
         """Raw predictions for rows of feature values; ``sides`` are those of each row's category."""
         if not len(x):
@@ -55,10 +62,7 @@ class Ensemble:
         bins, out, rows = self.bins(x).ravel(), np.full(len(x), self.base), np.arange(len(x))
         inner = self.trees.shape[1] // 2
         depth = inner.bit_length()
-        right = None
-        if (self.trees["feature"] == len(self.cuts)).any():
-            usual = np.packbits(self.trees["right"][:, :inner].ravel() > 0).tobytes()
-            right = np.frombuffer(b"".join(s or usual for s in (sides or [None] * len(x))), np.uint8).reshape(len(x), -1)
+        right = self.ways(sides, len(x))
         for t, tree in enumerate(self.trees):
             node = np.zeros(len(x), np.int64)
             for _ in range(depth):
