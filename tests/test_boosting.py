@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from depletion.config import ModelConfig
+from depletion.model import boosting
 from depletion.model.boosting import fit_ensembles
 
 SCHEMA = "model int, x array<double>, label double, category long"
@@ -63,3 +64,26 @@ def test_category_sets_are_found_and_unknown_categories_score(spark):
 def test_no_rows(spark):
     ensembles, sides = fit_ensembles(spark.createDataFrame([], SCHEMA), ModelConfig(trees=2))
     assert ensembles == {} and sides.collect() == []
+
+
+def test_half_of_the_histograms_gives_the_same_trees(spark, monkeypatch):
+    df, cfg = spark.createDataFrame(rows(4, 1500), SCHEMA), ModelConfig(trees=4, max_depth=4)
+    whole, _ = fit_ensembles(df, cfg)
+    monkeypatch.setattr(boosting, "_MANY_ROWS", 200)
+    halves, _ = fit_ensembles(df, cfg, block_rows=300)
+    x = np.array(np.random.default_rng(5).integers(0, 200, (4, 30_000)), np.uint8)
+    label = np.where(x[1] > 90, 3.0, 0.0) + x[2] / 40
+    alone = boosting._grow_alone(boosting.Block(x, label, np.zeros(len(label)), None), cfg)
+    monkeypatch.undo()
+    direct = boosting._grow_alone(boosting.Block(x, label, np.zeros(len(label)), None), cfg)
+    assert all(splits(whole[m]) == splits(halves[m]) for m in (0, 1))
+    assert (alone["feature"] == direct["feature"]).all() and np.allclose(alone["value"], direct["value"])
+
+
+def test_a_model_of_several_blocks_needs_no_job_per_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_grow_together", None)
+    x = F.array(*[(F.hash("id", F.lit(k)) % 100).cast("double") for k in range(3)])
+    df = spark.range(140_000).select(F.lit(0).alias("model"), x.alias("x"), F.abs(x[0]).alias("label"),
+                                     F.lit(None).cast("long").alias("category"))
+    model = fit_ensembles(df, ModelConfig(trees=3))[0][0]
+    assert model.trees["rows"][:, 0].tolist() == [140_000] * 3
