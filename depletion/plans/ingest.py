@@ -44,16 +44,18 @@ def batch_rows(raw: DataFrame, day: dt.date | None, cfg: PanelConfig = DEFAULT)
 
 
 def run_ingest(spark: SparkSession, raw: DataFrame, root: str, cfg: PanelConfig = DEFAULT,
-               stop_after: int | None = None, compact_every: int = 25) -> PanelLedger:
+               stop_after: int | None = None, compact_every: int = 25,
+               found: dict[int, dt.date | None] | None = None) -> PanelLedger:
     """Merge every uncommitted extract batch in order; ``stop_after`` limits the batches merged.
 
     After every ``compact_every`` batches the current table is written as a snapshot, so
-    that a read merges few batches however long the ledger runs.
+    that a read merges few batches however long the ledger runs. ``found`` are the deliveries
+    of ``raw`` where they are known already.
     """
     ledger = PanelLedger(spark, root, cfg)
     done = set(ledger.committed())
     merged = 0
-    for bid, day in deliveries(raw, cfg).items():
+    for bid, day in (deliveries(raw, cfg) if found is None else found).items():
         if bid in done:
             continue
         if stop_after is not None and merged >= stop_after:
@@ -73,9 +75,10 @@ def ingest_inventory_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "inventory_daily")
     root = work_dir(spark, "panel-ledger", data_dir)
-    if set(PanelLedger(spark, root).committed()) - set(deliveries(raw)):
+    found = deliveries(raw)
+    if set(PanelLedger(spark, root).committed()) - set(found):
         root = work_dir(spark, "panel-ledger", data_dir, input_version(spark, table_path(data_dir, "inventory_daily")))
-    return run_ingest(spark, raw, root).current()
+    return run_ingest(spark, raw, root, found=found).current()
 
 
 def _ingest_sql() -> str:
