@@ -6,10 +6,9 @@ flag, stock-out date, days-to-stock-out label and rolling balance features,
 publish the registry of always-zero SKUs, and write both splits. Every
 output is written in overwrite mode, so a rerun replaces its own outputs.
 
-Plan shape: the scan feeds a partial aggregate (de-duplication), one
-exchange on ``(itemsku, daydate)``, one exchange on ``itemsku`` for all
-window features, then one Parquet table that both split writes and the
-registry read.
+Plan shape: the scan feeds one exchange on ``itemsku`` and one sort for both
+de-duplication and all window features, then one Parquet table that both
+split writes and the registry read.
 """
 
 from __future__ import annotations
@@ -89,16 +88,25 @@ def registry_skus(registry: DataFrame) -> DataFrame:
     return registry.select(F.col("itemsku").cast(T.LongType()).alias("itemsku")).where(F.col("itemsku").isNotNull())
 
 
+def enriched_panel(raw: DataFrame, cfg: PanelConfig = DEFAULT) -> DataFrame:
+    """The clean panel with all derived columns.
+
+    Once the rows lie together by SKU, one exchange and one sort serve both the choice of
+    current versions and all window features.
+    """
+    valid = cleaning.load_inventory_panel(raw, cfg).repartition(cfg.sku_col)
+    return features.enrich_panel(cleaning.dedupe_sku_days(valid, cfg), cfg)
+
+
 def run_preprocess(spark: SparkSession, raw: DataFrame, out_root: str, cfg: PanelConfig = DEFAULT,
                    run_date: dt.date | None = None) -> DataFrame:
     """Run the whole preprocessing job and return its one-row summary."""
     out = PreprocessOutputs(out_root)
     cleaning.quarantined_rows(raw, cfg).write.mode("overwrite").parquet(out.quarantine)
-    panel = cleaning.clean_panel(raw, cfg)
     # One pass of window features, written once in the shared folder: the
     # splits, the registry and the counts each read only their columns.
     path = fresh_dir(spark, "panel")
-    features.enrich_panel(panel, cfg).write.parquet(path)
+    enriched_panel(raw, cfg).write.parquet(path)
     enriched = spark.read.parquet(path)
     cols = [c for c in enriched.columns if c != "_always_zero"]
     always_zero = enriched.filter("_always_zero").select(cfg.sku_col).distinct()
