@@ -26,13 +26,14 @@ def with_pseudonyms(df: DataFrame, secret: bytes) -> DataFrame:
 def release(spark: SparkSession, data_dir: str, out_dir: str, secret: bytes) -> None:
     """Write the extract and both master tables as a data folder that every job here can read.
 
-    Equal keys get equal pseudonyms in all tables and in all releases with the same secret. Rows are
-    ordered by pseudonym, since the original order could tell the keys.
+    Equal keys get equal pseudonyms in all tables and in all releases with the same secret. Rows are dealt to
+    files and ordered in them by pseudonym, since the original order could tell the keys.
     """
     order = {"inventory_daily": ("extracted_at", "itemsku"), "sku_master": ("itemsku",), "store_master": ("storeid",)}
     for name, columns in order.items():
         released = with_pseudonyms(read_table(spark, data_dir, name), secret)
-        released.repartitionByRange(*columns).sortWithinPartitions(*columns).write.mode("overwrite").parquet(table_path(out_dir, name))
+        # Dealt by hash: bounds of ranges would take a pass of their own, which computes all pseudonyms once more.
+        released.repartition(*columns).sortWithinPartitions(*columns).write.mode("overwrite").parquet(table_path(out_dir, name))
 
 
 def anonymize_extract(spark: SparkSession, data_dir: str, secret: bytes = _OWN_SECRET) -> DataFrame:

@@ -54,3 +54,14 @@ def test_released_tables_serve_the_jobs(spark, data_root, scratch_dir, scale):
                  for df in (rows, original)]
         assert sizes[0] == sizes[1]
     assert rows.count() == original.count()
+
+
+def test_pseudonyms_are_computed_once(spark, data_root, scratch_dir):
+    context = spark.sparkContext
+    context.setJobGroup(scratch_dir, "release")
+    try:
+        release(spark, os.path.join(data_root, "sf0.001"), f"{scratch_dir}/once", b"made up for this test")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    # For each of the three tables one job that computes and deals the rows, and one that writes them.
+    assert len(context.statusTracker().getJobIdsForGroup(scratch_dir)) == 6
