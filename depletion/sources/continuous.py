@@ -75,13 +75,16 @@ class ContinuousPanel:
         if changes.isEmpty():
             return 0
         touched = changes.select(*_PART).distinct()
-        kept = old.select(*changes.columns).join(F.broadcast(touched), _PART, "left_semi").join(
-            changes.select("itemsku", "daydate"), ["itemsku", "daydate"], "left_anti")
+        kept = old.select(*changes.columns).join(F.broadcast(touched), _PART, "left_semi")
         lists = self._lists()
         version = 1 if lists is None else lists.agg(F.max("version")).first()[0] + 1
-        # Every month of a SKU group is one file, in order of SKU and day.
-        parts = kept.unionByName(changes).withColumn("generation", F.lit(version).cast("long"))
-        (parts.repartition(*_PART).sortWithinPartitions(*_PART, "itemsku", "daydate").write.mode("overwrite")
+        # Every month of a SKU group is one file, in order of SKU and day. Brought together for it, changed rows replace the kept ones.
+        keys = [*_PART, "itemsku", "daydate"]
+        rest = [c for c in changes.columns if c not in keys]
+        both = kept.withColumn("_new", F.lit(False)).unionByName(changes.withColumn("_new", F.lit(True))).repartition(*_PART)
+        newest = both.groupBy(*keys).agg(F.max(F.struct("_new", *rest)).alias("_v"))
+        parts = newest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in rest], F.lit(version).cast("long").alias("generation"))
+        (parts.sortWithinPartitions(*keys).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy("generation", *_PART).parquet(f"{self.root}/parts"))
         listed = touched.withColumn("generation", F.lit(version).cast("long"))
         current = self._current()
@@ -98,11 +101,12 @@ class ContinuousPanel:
 
     def _updates(self, old: DataFrame, news: DataFrame) -> DataFrame:
         """New rows, and old ones whose label or features they change, with their part of the table."""
-        since = news.groupBy("itemsku").agg(F.min("daydate").alias("_since"))
-        before = old.select(*_BASE, *[F.col(c).alias(f"_{c}") for c in self.derived]).join(
-            news.select("itemsku", "daydate"), ["itemsku", "daydate"], "left_anti")
+        # A SKU has one new row per day at most. With their days beside it, one exchange by SKU serves replacement and windows.
+        since = news.groupBy("itemsku").agg(F.min("daydate").alias("_since"), F.collect_list("daydate").alias("_days"))
+        before = old.select(*_BASE, *[F.col(c).alias(f"_{c}") for c in self.derived])
         both = before.withColumn("_new", F.lit(False)).unionByName(
             news.withColumn("_new", F.lit(True)), allowMissingColumns=True).join(since, "itemsku")
+        both = both.where(F.col("_new") | ~F.array_contains("_days", F.col("daydate"))).drop("_days")
         # Up to the last stock-out before the first change all labels are closed. The rows before that
         # serve the rolling windows only.
         both = both.withColumn("_open", F.coalesce(F.col("_next_oos_date") >= F.col("_since"), F.lit(True)))

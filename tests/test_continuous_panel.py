@@ -58,3 +58,17 @@ def test_nothing_added(spark, scratch_dir):
     assert panel.read().collect() == []
     panel.add(spark.createDataFrame([], SCHEMA))
     assert panel.read().collect() == []
+
+
+def test_an_addition_moves_the_known_rows_once_for_their_labels(spark, scratch_dir):
+    panel = ContinuousPanel(spark, f"{scratch_dir}/moved")
+    panel.add(spark.createDataFrame([row(1, d, 4.0) for d in range(5)], SCHEMA))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        updates = panel._updates(panel._rows(), spark.createDataFrame([row(1, 5, 0.0)], SCHEMA))
+        plan = updates._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # One exchange of the known and new rows, and one of the new rows' days.
+    assert plan.count("Exchange hashpartitioning") == 2
