@@ -87,3 +87,24 @@ def test_a_model_of_several_blocks_needs_no_job_per_level(spark, monkeypatch):
                                      F.lit(None).cast("long").alias("category"))
     model = fit_ensembles(df, ModelConfig(trees=3))[0][0]
     assert model.trees["rows"][:, 0].tolist() == [140_000] * 3
+
+
+def test_half_of_the_histograms_serves_splits_on_a_category_too(monkeypatch):
+    rng = np.random.default_rng(6)
+    x, category = rng.integers(0, 200, (4, 30_000)).astype(np.uint8), rng.integers(0, 300, 30_000)
+    label = 4.0 * (category * 7919 % 13 > 6) + 3.0 * (x[1] > 90) + x[2] / 40
+    cfg, built = ModelConfig(trees=4, max_depth=4), []
+    direct = boosting._grow_alone(boosting.Block(x, label, np.zeros(len(label)), category), cfg)
+    histograms = boosting.Block.histograms
+
+    def counted(block, level, chosen, nodes):
+        if len(chosen) > 1:
+            built.append((level, len(nodes)))
+        return histograms(block, level, chosen, nodes)
+
+    monkeypatch.setattr(boosting, "_MANY_ROWS", 200)
+    monkeypatch.setattr(boosting.Block, "histograms", counted)
+    halves = boosting._grow_alone(boosting.Block(x, label, np.zeros(len(label)), category), cfg)
+    assert len(built) == 16 and all(nodes <= max(1, 1 << level >> 1) for level, nodes in built)
+    assert (halves["feature"] == direct["feature"]).all() and np.allclose(halves["value"], direct["value"])
+    assert (halves["feature"] == 4).any()
