@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import csv
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from depletion.functions.columns import parse_business_day
+from depletion.session import fresh_dir
 from depletion.sources.extract import CSV_NULL_TOKENS
 
 REQUIRED = ("itemsku", "daydate", "DailyBOH")
@@ -47,7 +49,18 @@ def read_headed_csv(spark: SparkSession, path: str, required: tuple[str, ...] =
     out = tables[0]
     for other in tables[1:]:
         out = out.unionByName(other, allowMissingColumns=True)
-    return out.select(*[F.when(~F.trim(c).isin(*CSV_NULL_TOKENS), F.col(f"`{c}`")).alias(c) for c in out.columns])
+    return _each(out, out.columns, lambda t: F.when(~F.trim(t).isin(*CSV_NULL_TOKENS), t))
+
+
+def _each(df: DataFrame, names: list[str], change: Callable[[Column], Column]) -> DataFrame:
+    """Apply one expression to every column of ``names``, all of them texts.
+
+    They pass through one array: spelled out for each of many columns, the expression makes
+    a generated method that is too long for the JVM to compile.
+    """
+    rows = df.withColumn("_each", F.transform(F.array(*[F.col(f"`{c}`") for c in names]), change))
+    place = {c: i for i, c in enumerate(names)}
+    return rows.select(*[(F.col("_each")[place[c]] if c in place else F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
 def _number(text: Column, kind: T.DataType) -> Column:
@@ -93,12 +106,28 @@ def write_loaded(rows: DataFrame, out_root: str) -> None:
 def with_found_types(text: DataFrame, keep: tuple[str, ...] = ("daydate",)) -> DataFrame:
     """Turn every column whose values all read as numbers into one of numbers; the others stay text.
 
-    One pass over the rows decides for all columns. ``itemsku`` becomes an integer key.
+    ``itemsku`` becomes an integer key. The first rows show most text columns; then all rows are written with
+    their types. Where a value further down is no number after all, they are written again with that column as text.
     """
-    names = [c for c in text.columns if c not in keep]
-    number = {c: F.trim(f"`{c}`").try_cast("double") for c in names}
-    worst = text.agg(*[F.count_if(F.col(f"`{c}`").isNotNull() & number[c].isNull()).alias(str(i)) for i, c in enumerate(names)]).first()
-    numeric = {c for i, c in enumerate(names) if worst[i] == 0}
-    key = _number(F.trim("itemsku"), T.LongType())
-    return text.select(*[key.alias(c) if c == "itemsku" else number[c].alias(c) if c in numeric else F.col(f"`{c}`")
-                         for c in text.columns])
+    def filled(names: list[str]) -> list[Column]:
+        return [F.count(F.col(f"`{c}`")).alias(str(i)) for i, c in enumerate(names)]
+
+    def numbers(df: DataFrame, names: list[str]) -> DataFrame:
+        return _each(df, names, lambda t: F.trim(t).try_cast("double"))
+
+    names = [c for c in text.columns if c not in (*keep, "itemsku")]
+    head = text.limit(1000).cache()
+    known = zip(names, head.agg(F.lit(0), *filled(names)).first()[1:], numbers(head, names).agg(F.lit(0), *filled(names)).first()[1:])
+    numeric, empty = [c for c, n, left in known if n == left], head.isEmpty()
+    head.unpersist()
+    keyed = text.withColumn("itemsku", _number(F.trim("itemsku"), T.LongType()))
+    while numeric and not empty:
+        before, after = Observation(), Observation()
+        typed = numbers(keyed.observe(before, *filled(numeric)), numeric).observe(after, *filled(numeric))
+        path = fresh_dir(text.sparkSession, "typed-extract")
+        typed.write.parquet(path)
+        wrong = {c for i, c in enumerate(numeric) if before.get[str(i)] != after.get[str(i)]}
+        if not wrong:
+            return text.sparkSession.read.schema(typed.schema).parquet(path)
+        numeric = [c for c in numeric if c not in wrong]
+    return numbers(keyed, numeric)

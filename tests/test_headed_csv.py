@@ -47,3 +47,13 @@ def test_undeclared_numbers_become_features(spark, scratch_dir):
     assert rows["shelf"][:2] == ("numeric", sum(d % 2 for d in days)) and rows["itemsku"] == ("categorical", len(days), None)
     assert "promo_code" not in rows and "daydate" not in rows
     assert "promo_code" in spark.read.parquet(f"{out}/training").columns
+
+
+def test_values_are_parsed_once_and_a_late_text_keeps_its_column_as_text(spark, scratch_dir):
+    lines = [f"{i},2024-11-01,{i % 9},{i},{'x' if i == 1400 else i},{'' if i < 1200 else 'late'}" for i in range(1500)]
+    path = write(f"{scratch_dir}/csv", all="itemsku,daydate,DailyBOH,size,mixed,note\n" + "\n".join(lines) + "\n")
+    found = with_found_types(read_headed_csv(spark, path))
+    assert [t for _, t in found.dtypes] == ["bigint", "string", "double", "double", "string", "string"]
+    assert found.inputFiles() and all(f.endswith(".parquet") for f in found.inputFiles())
+    assert found.where("mixed = 'x' AND size = 1400 AND note = 'late'").count() == 1 and found.count() == 1500
+    assert with_found_types(read_headed_csv(spark, path).where("size = 'none'")).count() == 0
