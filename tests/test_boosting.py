@@ -108,3 +108,16 @@ def test_half_of_the_histograms_serves_splits_on_a_category_too(monkeypatch):
     assert len(built) == 16 and all(nodes <= max(1, 1 << level >> 1) for level, nodes in built)
     assert (halves["feature"] == direct["feature"]).all() and np.allclose(halves["value"], direct["value"])
     assert (halves["feature"] == 4).any()
+
+
+def test_features_of_a_large_model_share_histograms_and_row_order_changes_nothing():
+    rng = np.random.default_rng(8)
+    x = np.stack([rng.integers(0, n, 20_000) for n in (250, 3, 40, 12, 200, 2)]).astype(np.uint8)
+    label = np.where(x[0] > 90, 3.0, 0.0) + x[2] / 7 + x[3] * x[1] / 3
+    cfg, mean, order = ModelConfig(trees=6, max_depth=4), np.full(len(label), label.mean()), rng.permutation(len(label))
+    small = boosting._grow_alone(boosting.Block(x, label, mean, None), cfg)
+    large = boosting._grow_alone(boosting.LargeBlock(x, label, mean, None), cfg)
+    again = boosting._grow_alone(boosting.LargeBlock(x[:, order], label[order], mean, None), cfg)
+    assert (large["feature"] == small["feature"]).all() and (large["rows"] == small["rows"]).all()
+    assert np.allclose(large["value"], small["value"], atol=1e-6) and (large == again).all()
+    assert len(boosting.LargeBlock(x, label, mean, None)._keys(np.arange(6))) == 2
