@@ -1,7 +1,7 @@
 """Gradient-boosted regression trees, many models in one fit.
 
 Features are binned once per model and packed into blocks of bounded size, one table row each.
-Trees grow level by level from histograms of the residuals. A model of up to a million rows grows to the end in one
+Trees grow level by level from histograms of the residuals. A model of up to two million rows grows to the end in one
 task, beside the other models. The blocks of larger ones stay in the executors' memory; each level takes one small job for all
 models together, which returns histograms whose size does not depend on the number of rows.
 """
@@ -373,7 +373,7 @@ def _bin_limits(rows: DataFrame, features: int, max_bins: int) -> dict[int, tupl
             for r in found.collect()}
 
 
-def fit_ensembles(rows: DataFrame, cfg: ModelConfig, block_rows: int = 1 << 20,
+def fit_ensembles(rows: DataFrame, cfg: ModelConfig, block_rows: int = 1 << 21,
                   stored_every: int = 50) -> tuple[dict[int, Ensemble], DataFrame]:
     """Fit one ensemble per value of ``model``, all in the same passes.
 

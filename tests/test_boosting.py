@@ -121,3 +121,11 @@ def test_features_of_a_large_model_share_histograms_and_row_order_changes_nothin
     assert (large["feature"] == small["feature"]).all() and (large["rows"] == small["rows"]).all()
     assert np.allclose(large["value"], small["value"], atol=1e-6) and (large == again).all()
     assert len(boosting.LargeBlock(x, label, mean, None)._keys(np.arange(6))) == 2
+
+
+def test_a_model_of_over_a_million_rows_needs_no_job_per_level(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "_grow_together", None)
+    x = F.array((F.col("id") % 90).cast("double"), (F.col("id") % 7).cast("double"))
+    df = spark.range(1_050_000).select(F.lit(0).alias("model"), x.alias("x"), x[0].alias("label"), F.lit(None).cast("long").alias("category"))
+    model = fit_ensembles(df, ModelConfig(trees=2))[0][0]
+    assert model.trees["rows"][:, 0].tolist() == [1_050_000] * 2
