@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from depletion.config import ModelConfig
 from depletion.model import boosting
-from depletion.model.boosting import fit_ensembles
+from depletion.model.boosting import Ensemble, fit_ensembles, new_tree
 
 SCHEMA = "model int, x array<double>, label double, category long"
 
@@ -129,3 +129,25 @@ def test_a_model_of_over_a_million_rows_needs_no_job_per_level(spark, monkeypatc
     df = spark.range(1_050_000).select(F.lit(0).alias("model"), x.alias("x"), x[0].alias("label"), F.lit(None).cast("long").alias("category"))
     model = fit_ensembles(df, ModelConfig(trees=2))[0][0]
     assert model.trees["rows"][:, 0].tolist() == [1_050_000] * 2
+
+
+@pytest.mark.parametrize("depth", [0, 1, 5, 9])
+def test_rows_take_the_way_of_every_split(depth):
+    rng = np.random.default_rng(depth)
+    trees = np.stack([new_tree(depth) for _ in range(4)])
+    for tree in trees:
+        tree["value"], inner = rng.normal(size=len(tree)), len(tree) // 2
+        for node in range(inner):
+            if (node == 0 or tree["feature"][(node - 1) // 2] >= 0) and rng.random() < 0.8:
+                tree["feature"][node], tree["bin"][node] = rng.integers(0, 3), rng.integers(0, 8)
+    model = Ensemble(2.0, [np.arange(8.0)] * 3, trees)
+    x = rng.uniform(-1, 9, (50, 3))
+    x[0, 1] = np.nan
+    for row, bins, found in zip(x, model.bins(x).T, model.predict(x)):
+        expected = 2.0
+        for tree in trees:
+            node = 0
+            while tree["feature"][node] >= 0:
+                node = 2 * node + 1 + (bins[tree["feature"][node]] > tree["bin"][node])
+            expected += tree["value"][node]
+        assert found == expected, row
